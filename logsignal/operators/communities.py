@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.operators.graph import pairs_within_groups
-from logsignal.runtime import cut_lineage
+from logsignal.runtime import RoundKeeper, cut_lineage
 
 ROUNDS = 5
 ORG = "Org"
@@ -117,11 +117,13 @@ def label_propagation(
     """id, entityType, label after ``rounds`` synchronous rounds.
 
     ``vertices`` holds (scope..., id, entityType); ``inc`` the distinct
-    (scope..., org, f) incidences. Labels are checkpointed every round.
+    (scope..., org, f) incidences. Labels are kept between rounds by
+    :class:`~logsignal.runtime.RoundKeeper` and checkpointed at the end.
     """
     keys = [*scope, "id"]
     labels = cut_lineage(vertices.select(*keys, "entityType", F.col("id").alias("label")))
     inc = cut_lineage(inc.select(*scope, "org", "f"))
+    keeper = RoundKeeper()
     for _ in range(rounds):
         lab = labels.select(*keys, "label")
         org_lab = inc.join(lab.withColumnRenamed("id", "org").withColumnRenamed("label", "org_label"), [*scope, "org"])
@@ -139,12 +141,14 @@ def label_propagation(
         org_votes = inc.join(handed, [*scope, "f"]).select(*scope, F.col("org").alias("id"), "label", "votes")
         own = org_lab.select(*scope, F.col("org").alias("id"), F.col("org_label").alias("label"), F.lit(-1).cast("long").alias("votes"))
         best = _best(feature_votes.unionByName(org_votes).unionByName(own), scope)
-        labels = cut_lineage(
+        labels = keeper.keep(
             labels.join(best, keys, "left").select(
                 *keys, "entityType", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
             )
         )
-    return labels
+    out = cut_lineage(labels)
+    keeper.release()
+    return out
 
 
 def org_communities(labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

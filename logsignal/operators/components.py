@@ -3,9 +3,10 @@
 Components are found with the large-star / small-star rounds of Kiveris et al.
 (*Connected Components in MapReduce and Beyond*, 2014). Each round is a few
 aggregations and joins over the edge table; the number of rounds grows with
-the logarithm of the component size rather than its diameter. Every round's
-edges are checkpointed to the shared folder, so lineage stays short and a lost
-executor only costs the current round.
+the logarithm of the component size rather than its diameter. Each round's
+edges are persisted, every third round is checkpointed to the shared folder,
+and the result is checkpointed, so lineage stays short and a lost executor
+costs at most a few rounds.
 
 Vertices are strings and the component label is the smallest vertex name of
 the component in byte order.
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsignal.runtime import cut_lineage
+from logsignal.runtime import RoundKeeper, cut_lineage
 
 MAX_ROUNDS = 64
 
@@ -53,6 +54,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("v") != F.col("u")).distinct()
 
 
+def _differs(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two edge sets differ, found in one job (a full outer join)."""
+    joined = a.select("v", "u", F.lit(1).alias("_a")).join(b.select("v", "u", F.lit(1).alias("_b")), ["v", "u"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """vertex, component for every vertex touched by an edge; direction is ignored.
 
@@ -66,22 +73,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")
     ).distinct()
     e = cut_lineage(e)
+    keeper = RoundKeeper()
     converged = False
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.join(e, ["v", "u"], "left_anti").limit(1).count() > 0
-        changed = changed or e.join(nxt, ["v", "u"], "left_anti").limit(1).count() > 0
-        e = nxt
-        if not changed:
+        nxt = keeper.keep(_small_star(_large_star(e)))
+        if not _differs(nxt, e):
+            e = nxt
             converged = True
             break
+        e = nxt
     if not converged:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At the fixed point every component is a star around its smallest vertex.
     pointers = e.groupBy(F.col("v").alias("vertex")).agg(F.min("u").alias("component"))
-    labelled = verts.join(pointers, "vertex", "left").select(
-        "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
+    labelled = cut_lineage(
+        verts.join(pointers, "vertex", "left").select(
+            "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
+        )
     )
+    keeper.release()
     return labelled
 
 

@@ -50,5 +50,40 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class RoundKeeper:
+    """Keeps an iterative job's state between rounds.
+
+    Every round's result is persisted (memory, spilling to disk) and
+    materialised at once, so the next round reads it instead of recomputing the
+    chain; every ``every``-th round it is checkpointed to the shared folder
+    instead, which bounds the lineage a lost executor has to replay. The
+    current and the previous round stay available (a convergence test compares
+    them); older copies are released.
+    """
+
+    def __init__(self, every: int = 3):
+        self.every = every
+        self.rounds = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            kept = cut_lineage(df)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.count()
+        self._held.append(kept)
+        while len(self._held) > 2:
+            self._held.pop(0).unpersist()
+        return kept
+
+    def release(self) -> None:
+        while self._held:
+            self._held.pop(0).unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

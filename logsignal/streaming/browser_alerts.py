@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from logsignal.plans.community_jobs import communities
 from logsignal.sources import login_log as lg
 from logsignal.sources.tables import table_path
-from logsignal.streaming.common import append_updates, latest_rows, run_until_caught_up, state_folder, stream_folder
+from logsignal.streaming.common import (
+    append_updates,
+    latest_rows,
+    run_until_caught_up,
+    saved_once,
+    state_folder,
+    stream_folder,
+)
 
 RESULT_SCHEMA = "Br string, old_count bigint, new_count bigint"
 
@@ -30,8 +37,7 @@ def stream_alerts(
     test_files: Sequence[str] | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    comm.select(F.col("entity").alias("orgId"), "label").write.mode("errorifexists").parquet(f"{base}/communities")
-    labels = spark.read.parquet(f"{base}/communities")
+    labels = saved_once(comm.select(F.col("entity").alias("orgId"), "label"), f"{base}/communities")
     schema = spark.read.parquet(source).schema
     lines = stream_folder(spark, source, schema, max_files)
     if test_files is not None:

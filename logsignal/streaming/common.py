@@ -43,6 +43,20 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(as_glob(path))
 
 
+def saved_once(df: DataFrame, path: str) -> DataFrame:
+    """Save ``df`` at ``path`` unless an earlier run already did; return the saved copy.
+
+    Inputs a stream is evaluated against (baseline tables, communities) are
+    part of its state: a restarted stream reuses them instead of rebuilding.
+    """
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+
 def state_folder(spark: SparkSession, name: str, given: str | None) -> str:
     return given or work_path(spark, name)
 

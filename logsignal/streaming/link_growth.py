@@ -20,7 +20,7 @@ from logsignal.operators.growth import GROWTH_THRESHOLD
 from logsignal.plans.link_jobs import observations
 from logsignal.sources import link_log as ll
 from logsignal.sources.tables import table_path
-from logsignal.streaming.common import latest_rows, run_until_caught_up, state_folder, stream_folder
+from logsignal.streaming.common import latest_rows, run_until_caught_up, saved_once, state_folder, stream_folder
 
 RESULT_SCHEMA = "linkId string, deg_baseline bigint, deg_combined bigint, delta bigint"
 
@@ -35,11 +35,8 @@ def stream_growth(
     threshold: int = GROWTH_THRESHOLD,
     max_files: int | None = None,
 ) -> DataFrame:
-    pairs = baseline.select("linkId", "entityId").distinct()
-    pairs.write.mode("errorifexists").parquet(f"{base}/baseline_pairs")
-    pairs = spark.read.parquet(f"{base}/baseline_pairs")
-    degrees = pairs.groupBy("linkId").agg(F.count(F.lit(1)).alias("deg_baseline"))
-    degrees.write.mode("errorifexists").parquet(f"{base}/baseline_degrees")
+    pairs = saved_once(baseline.select("linkId", "entityId").distinct(), f"{base}/baseline_pairs")
+    saved_once(pairs.groupBy("linkId").agg(F.count(F.lit(1)).alias("deg_baseline")), f"{base}/baseline_degrees")
     schema = spark.read.parquet(source).schema
     lines = stream_folder(spark, source, schema, max_files)
     if test_files is not None:

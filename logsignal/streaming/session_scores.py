@@ -17,7 +17,14 @@ from logsignal.operators import page_sessions as ps
 from logsignal.operators import sequences as seq
 from logsignal.plans.page_jobs import SPLIT_AT
 from logsignal.sources.tables import read_table, table_path
-from logsignal.streaming.common import append_updates, latest_rows, run_until_caught_up, state_folder, stream_folder
+from logsignal.streaming.common import (
+    append_updates,
+    latest_rows,
+    run_until_caught_up,
+    saved_once,
+    state_folder,
+    stream_folder,
+)
 
 
 def score_changed_sessions(model_path: str, split_at: str = SPLIT_AT):
@@ -56,5 +63,5 @@ def stream_session_scores(spark: SparkSession, tables_dir: str, state: str | Non
     base = state_folder(spark, "stream-session-scores", state)
     sessions = ps.sessionize(read_table(spark, tables_dir, "page_hits"), SPLIT_AT)
     model = seq.fit_transition_model(sessions.where(F.col("dataset") == "training"))
-    model.write.mode("errorifexists").parquet(f"{base}/model")
+    saved_once(model, f"{base}/model")
     return stream_scores(spark, table_path(tables_dir, "page_hits"), f"{base}/model", base).select("key", "score")
