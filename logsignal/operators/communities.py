@@ -12,11 +12,29 @@ The org-to-org edges are never built for propagation. The votes an org gets
 through them equal, for each of its features, the number of other orgs on that
 feature carrying each label. So each round counts labels per feature (a
 histogram, aggregated before the shuffle) and joins it back to the feature's
-orgs, subtracting the org's own label once per feature. The histogram of a
-feature has one row per distinct label among its orgs, which shrinks as
-communities form. Everything accepts optional ``scope`` columns, so several
-independent graphs (for example one per baseline length) propagate in the same
-jobs.
+orgs, subtracting the org's own label once per feature.
+
+Joining a histogram back to every member costs members x distinct labels,
+which is quadratic for a feature shared by a large share of all orgs (a public
+address, a kiosk browser), above all in the first round, when every org still
+has its own label. Features with more than ``hot_members`` orgs are therefore
+handled differently, and still exactly:
+
+* orgs are grouped by their set of hot features (their signature) and each
+  signature gets one combined histogram, the sum of its features' histograms;
+* an org's candidate labels are those of its small features, its features' own
+  labels and its own label; for these the exact score is the local votes plus a
+  lookup in the signature's histogram;
+* any other label scores exactly its value in the signature's histogram, so the
+  best of them is the first entry of that histogram, ranked by votes and then
+  label, that is not a candidate. With c candidates it lies within the first
+  c + 1 entries, so only that head of the ranking is built (a salted two-stage
+  top-k, no task ranks a whole hot histogram) and joined to the org.
+
+Work per round is then linear in the incidences (times ``hot_members`` for the
+small features) plus the combined histograms of the distinct signatures.
+Everything accepts optional ``scope`` columns, so several independent graphs
+(for example one per baseline length) propagate in the same jobs.
 
 Alerts: the old rule flags a browser seen with more than one org, the new rule
 one seen with more than one community.
@@ -26,13 +44,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsignal.operators.graph import pairs_within_groups
 from logsignal.runtime import RoundKeeper, cut_lineage
 
 ROUNDS = 5
+# Features with more member orgs than this skip the per-member histogram join.
+HOT_MEMBERS = 1000
+# Rows of a hot histogram ranked by one task when its head is built.
+TOP_CHUNK = 100_000
 ORG = "Org"
 FEATURE_TYPES = (("Br", "browserId"), ("IP", "IP"))
 
@@ -111,36 +133,111 @@ def _best(votes: DataFrame, scope: Sequence[str]) -> DataFrame:
     return pick.select(*scope, "id", F.col("b.label").alias("new_label"))
 
 
+def _ranked_head(hist: DataFrame, heads: DataFrame, scope: Sequence[str], chunk: int = TOP_CHUNK) -> DataFrame:
+    """The first ``k`` entries of every signature's histogram by (votes desc, label asc).
+
+    ``hist`` holds (scope..., sig, label, hv), ``heads`` (scope..., sig, k).
+    Labels of a large histogram are salted into slices of about ``chunk``
+    rows; each slice keeps its own first ``k``, and only those meet in the
+    final ranking, so no task sorts a whole hot histogram.
+    """
+    keys = [*scope, "sig"]
+    sized = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    salted = hist.join(heads, keys).join(sized, keys).withColumn(
+        "_salt", F.pmod(F.xxhash64("label"), F.ceil(F.col("_n") / F.lit(chunk)).cast("long"))
+    )
+    order = [F.col("hv").desc(), F.col("label").asc()]
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order)))
+    first = first.where(F.col("_r") <= F.col("k"))
+    ranked = first.withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("r") <= F.col("k")).select(*keys, "r", "label", "hv")
+
+
 def label_propagation(
-    vertices: DataFrame, inc: DataFrame, rounds: int = ROUNDS, scope: Sequence[str] = ()
+    vertices: DataFrame,
+    inc: DataFrame,
+    rounds: int = ROUNDS,
+    scope: Sequence[str] = (),
+    hot_members: int = HOT_MEMBERS,
 ) -> DataFrame:
     """id, entityType, label after ``rounds`` synchronous rounds.
 
     ``vertices`` holds (scope..., id, entityType); ``inc`` the distinct
-    (scope..., org, f) incidences. Labels are kept between rounds by
-    :class:`~logsignal.runtime.RoundKeeper` and checkpointed at the end.
+    (scope..., org, f) incidences. Features with more than ``hot_members``
+    orgs take the signature path described in the module notes. Labels are
+    kept between rounds by :class:`~logsignal.runtime.RoundKeeper` and
+    checkpointed at the end.
     """
     keys = [*scope, "id"]
     labels = cut_lineage(vertices.select(*keys, "entityType", F.col("id").alias("label")))
-    inc = cut_lineage(inc.select(*scope, "org", "f"))
-    keeper = RoundKeeper()
+    members = inc.groupBy(*scope, "f").agg(F.count(F.lit(1)).alias("_m"))
+    inc = cut_lineage(
+        inc.select(*scope, "org", "f")
+        .join(members, [*scope, "f"])
+        .select(*scope, "org", "f", (F.col("_m") > F.lit(hot_members)).alias("hot"))
+    )
+    any_hot = inc.where(F.col("hot")).limit(1).count() > 0
+    if any_hot:
+        # Orgs with at least one hot feature, keyed by the sorted list of those features.
+        org_sig = cut_lineage(
+            inc.where(F.col("hot"))
+            .groupBy(*scope, F.col("org").alias("id"))
+            .agg(F.array_sort(F.collect_list("f")).alias("sig"))
+        )
+        sig_members = cut_lineage(
+            org_sig.select(*scope, "sig").distinct().select(*scope, "sig", F.explode("sig").alias("f"))
+        )
+    # Each round reads the previous round's labels several times, so every round
+    # is checkpointed: the plan stays one round deep instead of growing with it.
+    keeper = RoundKeeper(every=1)
     for _ in range(rounds):
         lab = labels.select(*keys, "label")
         org_lab = inc.join(lab.withColumnRenamed("id", "org").withColumnRenamed("label", "org_label"), [*scope, "org"])
         f_lab = lab.withColumnRenamed("id", "f").withColumnRenamed("label", "f_label")
-        # Votes each feature hands on: its orgs' labels, plus its own label once.
-        hist = org_lab.groupBy(*scope, "f", F.col("org_label").alias("label")).agg(
+        # Each feature's label histogram over its orgs; also the votes the feature itself receives.
+        hist = org_lab.groupBy(*scope, "f", "hot", F.col("org_label").alias("label")).agg(
             F.count(F.lit(1)).alias("votes")
         )
         feature_votes = hist.select(*scope, F.col("f").alias("id"), "label", "votes")
-        handed = hist.unionByName(
-            inc.select(*scope, "f").distinct().join(f_lab, [*scope, "f"]).select(
-                *scope, "f", F.col("f_label").alias("label"), F.lit(1).cast("long").alias("votes")
+        # Votes an org gets locally: small features' histograms, its features' labels, minus its own label per feature.
+        small = inc.where(~F.col("hot")).join(hist.where(~F.col("hot")).drop("hot"), [*scope, "f"])
+        local = (
+            small.select(*scope, F.col("org").alias("id"), "label", "votes")
+            .unionByName(
+                inc.join(f_lab, [*scope, "f"]).select(
+                    *scope, F.col("org").alias("id"), F.col("f_label").alias("label"), F.lit(1).cast("long").alias("votes")
+                )
+            )
+            .unionByName(
+                org_lab.select(
+                    *scope, F.col("org").alias("id"), F.col("org_label").alias("label"), F.lit(-1).cast("long").alias("votes")
+                )
             )
         )
-        org_votes = inc.join(handed, [*scope, "f"]).select(*scope, F.col("org").alias("id"), "label", "votes")
-        own = org_lab.select(*scope, F.col("org").alias("id"), F.col("org_label").alias("label"), F.lit(-1).cast("long").alias("votes"))
-        best = _best(feature_votes.unionByName(org_votes).unionByName(own), scope)
+        if not any_hot:
+            best = _best(feature_votes.unionByName(local), scope)
+        else:
+            cand = local.groupBy(*keys, "label").agg(F.sum("votes").alias("votes"))
+            sig_hist = (
+                sig_members.join(hist.where(F.col("hot")).drop("hot"), [*scope, "f"])
+                .groupBy(*scope, "sig", "label")
+                .agg(F.sum("votes").alias("hv"))
+            )
+            hot_cand = cand.join(org_sig, keys)
+            exact = (
+                cand.join(org_sig, keys, "left")
+                .join(sig_hist, [*scope, "sig", "label"], "left")
+                .select(*keys, "label", (F.col("votes") + F.coalesce(F.col("hv"), F.lit(0))).alias("votes"))
+            )
+            need = hot_cand.groupBy(*keys, "sig").agg((F.count(F.lit(1)) + 1).alias("k"))
+            head = _ranked_head(sig_hist, need.groupBy(*scope, "sig").agg(F.max("k").alias("k")), scope)
+            outside = (
+                need.select(*keys, "sig", F.explode(F.sequence(F.lit(1).cast("long"), F.col("k"))).alias("r"))
+                .join(head, [*scope, "sig", "r"])
+                .join(cand.select(*keys, "label"), [*keys, "label"], "left_anti")
+                .select(*keys, "label", F.col("hv").alias("votes"))
+            )
+            best = _best(feature_votes.unionByName(exact).unionByName(outside), scope)
         labels = keeper.keep(
             labels.join(best, keys, "left").select(
                 *keys, "entityType", F.coalesce(F.col("new_label"), F.col("label")).alias("label")

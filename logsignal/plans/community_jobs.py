@@ -34,12 +34,15 @@ def baseline_features(spark: SparkSession, tables_dir: str, duration: int = lg.D
     return cm.entity_features(baseline_logins(spark, tables_dir, duration))
 
 
-def propagate(features: DataFrame, rounds: int = cm.ROUNDS, scope: tuple[str, ...] = ()) -> DataFrame:
+def propagate(
+    features: DataFrame, rounds: int = cm.ROUNDS, scope: tuple[str, ...] = (), hot_members: int = cm.HOT_MEMBERS
+) -> DataFrame:
     return cm.label_propagation(
         cm.typed_vertices(features, scope).select(*scope, "id", "entityType"),
         cm.incidence(features, scope),
         rounds,
         scope,
+        hot_members,
     )
 
 
@@ -91,9 +94,13 @@ def community_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.community_graph(baseline_features(spark, tables_dir))
 
 
-def label_propagation(spark: SparkSession, tables_dir: str, rounds: int = cm.ROUNDS) -> DataFrame:
+def label_propagation(
+    spark: SparkSession, tables_dir: str, rounds: int = cm.ROUNDS, hot_members: int = cm.HOT_MEMBERS
+) -> DataFrame:
     """Labels of every baseline vertex after five synchronous rounds."""
-    return propagate(baseline_features(spark, tables_dir), rounds).select("id", "entityType", "label")
+    return propagate(baseline_features(spark, tables_dir), rounds, hot_members=hot_members).select(
+        "id", "entityType", "label"
+    )
 
 
 def org_communities(spark: SparkSession, tables_dir: str) -> DataFrame:

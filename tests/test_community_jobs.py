@@ -41,6 +41,19 @@ def test_small_communities(spark):
     assert tuple(eff) == (3, 1, 3)
 
 
+@pytest.mark.parametrize("hot", [1, 3])
+def test_hot_features_give_the_same_labels(spark, hot):
+    # ip1 is shared by five orgs and o8 holds two features that are hot at threshold 3.
+    feats, _ = _graph(spark, BASE + [("o7", "ip1", "b7"), ("o8", "ip1", "b2"), ("o8", "ip2", "b8")])
+    for rounds in (1, 5):
+        assert spark_rows(cj.propagate(feats, rounds, hot_members=hot)) == spark_rows(cj.propagate(feats, rounds))
+
+
+def test_hot_path_against_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(cj.label_propagation(spark, d, hot_members=3), duck(d), cj.LABEL_PROPAGATION_SQL)
+
+
 def test_file_roles():
     names = ["testing/b", "baseline.df", "baseline/z", "baseline/a", "testing/a"]
     assert lg.file_roles(names, 2) == [
