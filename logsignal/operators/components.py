@@ -4,9 +4,8 @@ Components are found with the large-star / small-star rounds of Kiveris et al.
 (*Connected Components in MapReduce and Beyond*, 2014). Each round is a few
 aggregations and joins over the edge table; the number of rounds grows with
 the logarithm of the component size rather than its diameter. Each round's
-edges are persisted, every third round is checkpointed to the shared folder,
-and the result is checkpointed, so lineage stays short and a lost executor
-costs at most a few rounds.
+edges and the result are checkpointed to the shared folder, so lineage stays
+one round long and a lost executor costs at most one round.
 
 Vertices are strings and the component label is the smallest vertex name of
 the component in byte order.

@@ -53,15 +53,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 class RoundKeeper:
     """Keeps an iterative job's state between rounds.
 
-    Every round's result is persisted (memory, spilling to disk) and
-    materialised at once, so the next round reads it instead of recomputing the
-    chain; every ``every``-th round it is checkpointed to the shared folder
-    instead, which bounds the lineage a lost executor has to replay. The
-    current and the previous round stay available (a convergence test compares
-    them); older copies are released.
+    Every ``every``-th round's result is checkpointed to the shared folder,
+    the others are persisted (memory, spilling to disk) and materialised at
+    once. Rounds usually read their input several times, so a persisted round
+    still carries the whole plan of the rounds before it and planning grows
+    quickly; the default checkpoints every round, which keeps plans one round
+    deep and bounds what a lost executor has to replay (it was also the
+    fastest setting measured). The current and the previous round stay
+    available (a convergence test compares them); older copies are released.
     """
 
-    def __init__(self, every: int = 3):
+    def __init__(self, every: int = 1):
         self.every = every
         self.rounds = 0
         self._held: list[DataFrame] = []

@@ -3,8 +3,17 @@
 Windows are whole hours of ``ts``. A hit counts only if it arrives
 (``received_at``) at most ``lateness`` after its window closes; the rule is
 applied to each hit, so the result does not depend on arrival order or batch
-sizes. Per (tenant, window) the stream keeps the sets of hit ids and user ids,
-so repeated deliveries count once.
+sizes.
+
+State is bounded by a watermark on each hit's deadline (window end plus
+lateness). Hits arrive in ``received_at`` order and ``ts <= received_at``, so
+every deadline seen so far is at most the latest arrival plus one hour plus
+the lateness; with that delay (plus ``disorder``, slack for arrivals slightly
+out of order) the watermark never passes a hit that still counts, and a
+window's state is dropped once no hit can count for it any more. Repeated
+deliveries are removed by ``dropDuplicates`` on (hit id, deadline), whose state
+the same watermark evicts. Per open window the stream keeps its hit count and
+its distinct user ids, never its hit ids.
 """
 
 from __future__ import annotations
@@ -16,32 +25,42 @@ from logsignal.sources.tables import table_path
 from logsignal.streaming.common import append_updates, latest_rows, run_until_caught_up, state_folder, stream_folder
 
 LATENESS_HOURS = 2
+# Slack for hits that arrive slightly out of received_at order.
+DISORDER_HOURS = 1
 RESULT_SCHEMA = "org_id string, window_start timestamp_ntz, hits bigint, users bigint"
 
 
 def counted_hits(hits: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Hits with their window start, dropping those that arrive too late."""
-    start = F.date_trunc("hour", F.col("ts"))
+    """Hits with their window start and deadline, dropping those that arrive too late."""
+    start = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
     deadline = start + F.make_dt_interval(hours=F.lit(1 + lateness_hours))
-    return hits.withColumn("window_start", start.cast("timestamp_ntz")).where(F.col("received_at") <= deadline)
+    return (
+        hits.withColumn("window_start", start)
+        .withColumn("deadline", deadline)
+        .where(F.col("received_at") <= F.col("deadline"))
+    )
 
 
 def stream_activity(
-    spark: SparkSession, source: str, base: str, lateness_hours: int = LATENESS_HOURS, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    base: str,
+    lateness_hours: int = LATENESS_HOURS,
+    max_files: int | None = None,
+    disorder_hours: int = DISORDER_HOURS,
 ) -> DataFrame:
     schema = spark.read.parquet(source).schema
     hits = counted_hits(stream_folder(spark, source, schema, max_files), lateness_hours)
-    per_window = hits.groupBy("org_id", "window_start").agg(
-        F.collect_set("hit_id").alias("ids"), F.collect_set("user_id").alias("user_ids")
+    delay = f"{1 + lateness_hours + disorder_hours} hours"
+    # Watermarks need an instant type; the cast from timestamp_ntz keeps the order.
+    hits = hits.withColumn("deadline", F.col("deadline").cast("timestamp"))
+    unique = hits.withWatermark("deadline", delay).dropDuplicates(["hit_id", "deadline"])
+    per_window = unique.groupBy("org_id", "window_start", "deadline").agg(
+        F.count(F.lit(1)).alias("hits"), F.collect_set("user_id").alias("user_ids")
     )
     counts = append_updates(
         f"{base}/updates",
-        lambda b: b.select(
-            "org_id",
-            "window_start",
-            F.size("ids").cast("long").alias("hits"),
-            F.size("user_ids").cast("long").alias("users"),
-        ),
+        lambda b: b.select("org_id", "window_start", "hits", F.size("user_ids").cast("long").alias("users")),
     )
     run_until_caught_up(per_window.writeStream.outputMode("update").foreachBatch(counts), f"{base}/checkpoint")
     return latest_rows(spark, f"{base}/updates", ["org_id", "window_start"], RESULT_SCHEMA)
