@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsignal.operators.ranking import number_rows
+from logsignal.operators.ranking import number_rows, top_k_per_group
 
 PAIR_CHUNK = 4096
 
@@ -144,6 +144,39 @@ def remove_hubs(edges: DataFrame, degrees: DataFrame, above: int = 10) -> DataFr
     return edges_avoiding(edges, hubs(degrees, above)).select("src", "dst", "weight")
 
 
+def edges_without_hubs(
+    obs: DataFrame, above: int = 10, entity: str = "entityId", link: str = "linkId", chunk: int = PAIR_CHUNK
+) -> DataFrame:
+    """The co-occurrence edges of ``obs`` with neither end a hub, without building all pairs.
+
+    Equal to ``remove_hubs(cooccurrence_edges(obs), in_degrees(...), above)``.
+    The member of a link at position ``p`` in name order has at least ``p - 1``
+    smaller neighbours, so every entity outside the first ``above + 1`` members
+    (the head) of one of its links is a hub. An entity that is in the head of
+    all its links finds all its smaller neighbours in those heads, so pairs
+    within heads give its exact in-degree; and two such entities meet in the
+    heads of every link they share, so the same pairs give the exact weights.
+    At most ``(above + 1) * above / 2`` pairs are built per link, however large
+    the link; the heads are cut with a per-group limit before the shuffle.
+    """
+    members = obs.select(F.col(link).alias("g"), F.col(entity).alias("m")).where(F.col("m").isNotNull()).distinct()
+    head = top_k_per_group(members, ["g"], [F.col("m").asc()], above + 1, name="_pos").select("g", "m")
+    links = members.groupBy("m").agg(F.count(F.lit(1)).alias("_links"))
+    heads = head.groupBy("m").agg(F.count(F.lit(1)).alias("_heads"))
+    in_all_heads = links.join(heads, "m").where(F.col("_links") == F.col("_heads")).select("m")
+    pairs = pairs_within_groups(head, "g", "m", chunk)
+    smaller = pairs.select("a", "b").distinct().groupBy(F.col("b").alias("m")).agg(F.count(F.lit(1)).alias("_in"))
+    keep = (
+        in_all_heads.join(smaller, "m", "left")
+        .where(F.coalesce(F.col("_in"), F.lit(0)) <= above)
+        .select(F.col("m").alias("name"))
+    )
+    kept = pairs.join(keep.withColumnRenamed("name", "a"), "a", "left_semi").join(
+        keep.withColumnRenamed("name", "b"), "b", "left_semi"
+    )
+    return kept.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+
+
 def vertex_names(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     return edges.select(F.explode(F.array(F.col(src), F.col(dst))).alias("name")).distinct()
 

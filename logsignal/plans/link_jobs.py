@@ -99,9 +99,8 @@ def hub_subgraph(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGRE
 
 
 def remove_hubs(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
-    """Co-occurrence edges touching no hub."""
-    edges = cooccurrence(spark, tables_dir)
-    return g.remove_hubs(edges, g.in_degrees(edges), above)
+    """Co-occurrence edges touching no hub, built from each link's first members only."""
+    return g.edges_without_hubs(baseline_obs(spark, tables_dir), above)
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,9 +124,7 @@ def resolve_link_entities(spark: SparkSession, tables_dir: str, map_path: str |
 
 def resolve_entities_without_hubs(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
     """Groups over the co-occurrence graph after removing hubs."""
-    edges = cooccurrence(spark, tables_dir)
-    kept = g.remove_hubs(edges, g.in_degrees(edges), above)
-    comps = cc.connected_components(kept)
+    comps = cc.connected_components(g.edges_without_hubs(baseline_obs(spark, tables_dir), above))
     return comps.select(F.col("vertex").alias("entity"), F.col("component").alias("representative"))
 
 

@@ -129,6 +129,22 @@ def test_against_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
+@pytest.mark.parametrize("above", [0, 1, 2, 10])
+def test_head_pairs_remove_the_same_hubs(spark, sf001, odd_dir, above):
+    # l6 is a large link; E sits in a small link and in l6, F only in l6.
+    big = [(f"x{i:02d}", "l6") for i in range(15)] + [("E", "l6"), ("F", "l6"), ("x03", "l7"), ("x04", "l7")]
+    cases = [spark.createDataFrame(BASE + big, OBS)]
+    cases += [lj.baseline_obs(spark, d) for d in (sf001, odd_dir)]
+    for obs in cases:
+        edges = g.cooccurrence_edges(obs)
+        want = spark_rows(g.remove_hubs(edges, g.in_degrees(edges), above))
+        assert spark_rows(g.edges_without_hubs(obs, above)) == want
+
+
+def test_without_hubs_against_sql(spark, odd_dir):
+    assert_same(lj.remove_hubs(spark, odd_dir), duck(odd_dir), lj.REMOVE_HUBS_SQL)
+
+
 def test_entity_map_round_trip(spark, sf001):
     assert spark_rows(lj.scan_entity_map(spark, sf001)) == spark_rows(lj.resolved_map(spark, sf001))
 
