@@ -111,3 +111,29 @@ def test_hourly_activity_matches_batch_rule(spark, sf0001, tmp_path):
     late = unique.where(F.col("received_at") > F.date_trunc("hour", "ts") + F.make_dt_interval(hours=F.lit(3))).count()
     assert late > 0
     assert counted.count() == unique.count() - late
+
+
+def test_hourly_state_is_evicted(spark, sf001, tmp_path, monkeypatch):
+    progress = []
+
+    def run_and_record(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(p["stateOperators"] for p in query.recentProgress)
+
+    monkeypatch.setattr(hourly_activity, "run_until_caught_up", run_and_record)
+    hits = pj.hits(spark, sf001)
+    parts = _arrivals(hits, str(tmp_path / "arrivals"), ["received_at", "hit_id"], 6)
+    src = str(tmp_path / "in")
+    _stage(parts, src, 6)
+    got = hourly_activity.stream_activity(spark, src, str(tmp_path / "state"), max_files=1)
+    want = hourly_activity.counted_hits(hits.dropDuplicates(["hit_id"])).groupBy("org_id", "window_start").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("users")
+    )
+    assert spark_rows(got) == spark_rows(want)
+    windows = want.count()
+    held = [op["numRowsTotal"] for ops in progress for op in ops if op["operatorName"] == "stateStoreSave"]
+    removed = sum(op["numRowsRemoved"] for ops in progress for op in ops)
+    assert len(held) >= 6 and removed > 0
+    assert max(held) < windows / 2
+
