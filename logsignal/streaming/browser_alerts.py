@@ -2,9 +2,13 @@
 
 Org communities are built from the baseline logins before the stream starts
 and saved. Streamed login lines of known orgs are joined to their community
-(stream-static join); the stream keeps per browser the sets of orgs and of
-communities seen, and each change appends the browser's counts to the update
-log.
+(stream-static join). Each login becomes two (browser, kind, value) rows, its
+org and its community; ``dropDuplicates`` keeps the first of each, with its
+state spread over the partitions by the whole triple, and the aggregation per
+browser only counts first sightings. A browser shared by a large share of all
+orgs (a kiosk) therefore never holds the set of its orgs in one state row: per
+browser the state is two counters. Each change appends the browser's counts
+to the update log.
 """
 
 from __future__ import annotations
@@ -43,15 +47,24 @@ def stream_alerts(
     if test_files is not None:
         lines = lines.where(F.col("file_name").isin(list(test_files)))
     att = lg.logins(lines).join(labels, "orgId").where(F.col("Br").isNotNull())
-    per_browser = att.groupBy("Br").agg(
-        F.collect_set("orgId").alias("orgs"), F.collect_set("label").alias("labels")
-    )
-    counts = append_updates(
-        f"{base}/updates",
-        lambda b: b.select(
-            "Br", F.size("orgs").cast("long").alias("old_count"), F.size("labels").cast("long").alias("new_count")
-        ),
+    seen = att.select(
+        "Br",
+        F.explode(
+            F.array(
+                F.struct(F.lit("org").alias("kind"), F.col("orgId").alias("value")),
+                F.struct(F.lit("label").alias("kind"), F.col("label").alias("value")),
+            )
+        ).alias("s"),
+    ).select("Br", "s.kind", "s.value")
+    per_browser = (
+        seen.dropDuplicates(["Br", "kind", "value"])
+        .groupBy("Br")
+        .agg(
+            F.count_if(F.col("kind") == "org").alias("old_count"),
+            F.count_if(F.col("kind") == "label").alias("new_count"),
+        )
     )
+    counts = append_updates(f"{base}/updates")
     run_until_caught_up(per_browser.writeStream.outputMode("update").foreachBatch(counts), f"{base}/checkpoint")
     return latest_rows(spark, f"{base}/updates", ["Br"], RESULT_SCHEMA).where(F.col("old_count") > 1)
 
