@@ -49,6 +49,24 @@ def test_hot_features_give_the_same_labels(spark, hot):
         assert spark_rows(cj.propagate(feats, rounds, hot_members=hot)) == spark_rows(cj.propagate(feats, rounds))
 
 
+@pytest.mark.parametrize("seed", [7, 11])
+def test_hot_path_on_random_skewed_graphs(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(40):
+        org = f"o{i:02d}"
+        # Every org uses the shared address; browsers and other addresses are drawn from small pools.
+        rows.append((org, "ip-shared", f"b{rng.randrange(12)}"))
+        for _ in range(rng.randrange(3)):
+            rows.append((org, f"ip{rng.randrange(8)}", rng.choice(["b-kiosk", f"b{rng.randrange(12)}"])))
+    feats, _ = _graph(spark, rows)
+    for rounds in (1, 3):
+        want = spark_rows(cj.propagate(feats, rounds))
+        assert spark_rows(cj.propagate(feats, rounds, hot_members=6)) == want
+
+
 def test_hot_path_against_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_same(cj.label_propagation(spark, d, hot_members=3), duck(d), cj.LABEL_PROPAGATION_SQL)
