@@ -165,8 +165,8 @@ def label_propagation(
     ``vertices`` holds (scope..., id, entityType); ``inc`` the distinct
     (scope..., org, f) incidences. Features with more than ``hot_members``
     orgs take the signature path described in the module notes. Labels are
-    kept between rounds by :class:`~logsignal.runtime.RoundKeeper` and
-    checkpointed at the end.
+    kept between rounds by :class:`~logsignal.runtime.RoundKeeper`; the last
+    round's table is the result.
     """
     keys = [*scope, "id"]
     labels = cut_lineage(vertices.select(*keys, "entityType", F.col("id").alias("label")))
@@ -241,9 +241,8 @@ def label_propagation(
                 *keys, "entityType", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
             )
         )
-    out = cut_lineage(labels)
-    keeper.release()
-    return out
+    keeper.release(but_last=True)
+    return labels
 
 
 def org_communities(labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ Components are found with the large-star / small-star rounds of Kiveris et al.
 (*Connected Components in MapReduce and Beyond*, 2014). Each round is a few
 aggregations and joins over the edge table; the number of rounds grows with
 the logarithm of the component size rather than its diameter. Each round's
-edges and the result are checkpointed to the shared folder, so lineage stays
+edges and the result are written to the shared folder, so lineage stays
 one round long and a lost executor costs at most one round.
 
 Vertices are strings and the component label is the smallest vertex name of
@@ -53,43 +53,51 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("v") != F.col("u")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and hash sum of an edge set: unequal values prove two sets differ."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("v", "u").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return row["n"], row["h"]
+
+
 def _differs(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two edge sets differ, found in one job (a full outer join)."""
-    joined = a.select("v", "u", F.lit(1).alias("_a")).join(b.select("v", "u", F.lit(1).alias("_b")), ["v", "u"], "full_outer")
-    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+    """Whether two sets of distinct edges differ, row by row."""
+    return a.join(b, ["v", "u"], "left_anti").limit(1).count() > 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """vertex, component for every vertex touched by an edge; direction is ignored.
 
-    Raises ``RuntimeError`` if the rounds have not converged after ``max_rounds``.
+    Vertices may be strings or numbers. The rounds stop when the edge set no
+    longer changes: count and hash sum are compared after each round, and only
+    when both agree does a join confirm it. Raises ``RuntimeError`` if the
+    rounds have not converged after ``max_rounds``.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    verts = e.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
-    e = e.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")
-    ).distinct()
-    e = cut_lineage(e)
+    e = cut_lineage(e.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
+    loops = e.where(F.col("v") == F.col("u")).select(F.col("v").alias("vertex"))
+    e = e.where(F.col("v") != F.col("u"))
     keeper = RoundKeeper()
-    converged = False
+    before = _fingerprint(e)
+    converged = before[0] == 0
     for _ in range(max_rounds):
-        nxt = keeper.keep(_small_star(_large_star(e)))
-        if not _differs(nxt, e):
-            e = nxt
-            converged = True
+        if converged:
             break
-        e = nxt
+        nxt = keeper.keep(_small_star(_large_star(e)))
+        after = _fingerprint(nxt)
+        converged = after == before and not _differs(nxt, e)
+        e, before = nxt, after
     if not converged:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At the fixed point every component is a star around its smallest vertex.
-    pointers = e.groupBy(F.col("v").alias("vertex")).agg(F.min("u").alias("component"))
-    labelled = cut_lineage(
-        verts.join(pointers, "vertex", "left").select(
-            "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
-        )
-    )
+    pointers = e.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
+    roots = e.select(F.col("u").alias("vertex")).unionByName(loops).distinct()
+    alone = roots.join(pointers, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
+    labelled = cut_lineage(pointers.unionByName(alone))
     keeper.release()
     return labelled
 

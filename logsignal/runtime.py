@@ -40,51 +40,60 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return the stored copy.
+
+    One job computes the rows once; every later read starts from the files, so
+    a lost executor costs only the tasks it was running.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the saved copy.
+    """Materialise ``df`` in the shared folder and return the saved copy.
 
-    Reliable checkpoints survive the loss of the executors that computed them,
-    unlike cached or locally checkpointed blocks.
+    A written table survives the loss of the executors that computed it, unlike
+    cached or locally checkpointed blocks, and takes one job where an eager
+    ``checkpoint()`` computes the rows twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return save_table(df, "cut")
 
 
 class RoundKeeper:
     """Keeps an iterative job's state between rounds.
 
-    Every ``every``-th round's result is checkpointed to the shared folder,
-    the others are persisted (memory, spilling to disk) and materialised at
-    once. Rounds usually read their input several times, so a persisted round
-    still carries the whole plan of the rounds before it and planning grows
-    quickly; the default checkpoints every round, which keeps plans one round
-    deep and bounds what a lost executor has to replay (it was also the
-    fastest setting measured). The current and the previous round stay
-    available (a convergence test compares them); older copies are released.
+    Every round's result is written to the shared folder, which keeps plans one
+    round deep and bounds what a lost executor has to replay. The current and
+    the previous round stay available (a convergence test compares them);
+    tables of older rounds, all written by this keeper, are deleted.
     """
 
-    def __init__(self, every: int = 1):
-        self.every = every
-        self.rounds = 0
-        self._held: list[DataFrame] = []
+    def __init__(self, held: int = 2):
+        self.held = held
+        self._paths: list[str] = []
+        self._spark: SparkSession | None = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        from pyspark import StorageLevel
-
-        self.rounds += 1
-        if self.rounds % self.every == 0:
-            kept = cut_lineage(df)
-        else:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.count()
-        self._held.append(kept)
-        while len(self._held) > 2:
-            self._held.pop(0).unpersist()
-        return kept
-
-    def release(self) -> None:
-        while self._held:
-            self._held.pop(0).unpersist()
+        self._spark = df.sparkSession
+        path = work_path(self._spark, "round")
+        df.write.parquet(path)
+        self._paths.append(path)
+        while len(self._paths) > self.held:
+            self._delete(self._paths.pop(0))
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def release(self, but_last: bool = False) -> None:
+        """Delete the tables of all rounds, or of all but the last one kept."""
+        while len(self._paths) > int(but_last):
+            self._delete(self._paths.pop(0))
+
+    def _delete(self, path: str) -> None:
+        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        jvm_path.getFileSystem(conf).delete(jvm_path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
