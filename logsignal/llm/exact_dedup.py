@@ -197,3 +197,19 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
+
+
+def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose normalised text occurs under a smaller id; all columns stay.
+
+    Rows are matched by id and digest, so rows without an id are told apart by
+    their text. Only where rows repeat under a winning id are whole texts
+    compared once more, to leave one of them.
+    """
+    marks = mark_duplicates(docs, doc_id, text).where("kept").groupBy("doc_id", "text_sha256").count()
+    winners = save_table(marks.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("count").alias("_n")), "winners")
+    same = docs[doc_id].eqNullSafe(winners["_id"]) & (F.sha2(normalised(docs[text]), 256) == winners["_sha"])
+    left = docs.join(winners, same, "left_semi")
+    if winners.where("_n > 1").limit(1).count():
+        left = left.dropDuplicates([doc_id, text])
+    return left

@@ -150,3 +150,16 @@ def near_duplicate_groups(
     return marked.join(lookup, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``docs`` with one document, the one with the smallest id, of each near-duplicate group.
+
+    All columns stay. Documents without an id cannot be named as the one that
+    stays and are never dropped.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, doc_id, text)
+    stay = groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias("_id"))
+    return docs.join(stay, docs[doc_id].eqNullSafe(stay["_id"]), "left_semi")
