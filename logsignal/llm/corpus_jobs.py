@@ -13,13 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.llm import exact_dedup, packing, quality, secret_scan, simhash_dedup, toxicity
+from logsignal.llm import embedding_dedup, exact_dedup, packing, quality, secret_scan, simhash_dedup, toxicity
 from logsignal.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 TOXIC_THRESHOLD = 0.7
 SHINGLE_WORDS = 3
 MAX_FINGERPRINT_BITS = 2
+LEAST_COSINE = 0.98
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
 
@@ -49,6 +50,11 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of at least 0.98 and group them."""
+    return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), LEAST_COSINE)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the secrets of every document, with counts and a digest of those of the three basic kinds."""
     found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))

@@ -37,7 +37,8 @@ SEED = 42
 HASH_BLOCK = 1 << 16
 
 
-def _shingles(words: list[bytes], size: int) -> Iterator[bytes]:
+def shingles(words: list[bytes], size: int) -> Iterator[bytes]:
+    """Runs of ``size`` words joined by spaces; a shorter text is one run, none without words."""
     if len(words) < size:
         return iter([b" ".join(words)] if words else [])
     return map(b" ".join, zip(*(words[k:] for k in range(size))))
@@ -51,9 +52,9 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words have fingerprint 0.
     """
     words = (text or "").encode("utf-8", "replace").lower().split()
-    shingles, ones, n = _shingles(words, shingle_words), np.zeros(BITS, np.int64), 0
+    runs, ones, n = shingles(words, shingle_words), np.zeros(BITS, np.int64), 0
     while True:
-        block = np.fromiter((xxhash.xxh64_intdigest(s, SEED) for s, _ in zip(shingles, range(HASH_BLOCK))), np.uint64)
+        block = np.fromiter((xxhash.xxh64_intdigest(s, SEED) for _, s in zip(range(HASH_BLOCK), runs)), np.uint64)
         ones += np.unpackbits(block.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
         n += len(block)
         if len(block) < HASH_BLOCK:

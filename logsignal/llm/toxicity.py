@@ -28,9 +28,11 @@ from math import exp, log
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsignal.llm.simhash_dedup import shingles
 from logsignal.runtime import save_table
 
 #: Letters a look-alike may stand for.
@@ -48,7 +50,9 @@ TRAINING_ROWS = 20_000
 LEXICON_SIZE = 20_000
 PREFIXES = (3, 4, 5, 6)
 #: Likelihood ratio from which an entry counts as evidence.
-LEAST_RATIO = 20.0
+LEAST_RATIO = 60.0
+#: Hashes by which copies among the labelled documents are recognised.
+SKETCH_HASHES = 8
 #: Words and trigram scores a task remembers before it starts afresh.
 MEMO = 400_000
 #: Characters counted at a time, which bounds the memory of very long texts.
@@ -220,6 +224,29 @@ def _entry_counts(texts: DataFrame, trigrams: dict[int, int], only: frozenset[st
     return texts.select("text").mapInPandas(count, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
 
 
+def _sketches(texts: pd.Series) -> pd.Series:
+    """The smallest hashes of each text's five-word shingles under SKETCH_HASHES permutations."""
+    odd = np.random.default_rng(5).integers(1 << 62, size=(SKETCH_HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    out = []
+    for text in texts:
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        hashes = np.fromiter((xxhash.xxh64_intdigest(s) for s in shingles(words, 5)), np.uint64)
+        out.append((hashes * odd).min(axis=1).view(np.int64) if len(hashes) else [])
+    return pd.Series(out, dtype=object)
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` (doc_id, y, text) without documents that share passages with one of smaller id.
+
+    Copies of one document repeat all its words, which would pass for evidence.
+    """
+    sketch = F.pandas_udf(_sketches, "array<long>")
+    sketches = save_table(sample.select("doc_id", "y", F.posexplode(sketch("text")).alias("k", "h")), "sketches")
+    first = sketches.groupBy("y", "k", "h").agg(F.min("doc_id").alias("first"))
+    copies = sketches.join(first, ["y", "k", "h"]).where("doc_id > first").select("doc_id").distinct()
+    return sample.join(copies, "doc_id", "left_anti")
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -231,7 +258,7 @@ def fit(
 
     ``docs`` holds doc_id and text, ``labels`` doc_id and ``label`` (0 or 1;
     others are ignored). The sample's ids are few enough to be broadcast, so no
-    text is shuffled. An entry is kept if its share of toxic documents is too
+    text is shuffled. Copies count once. An entry is kept if its share of toxic documents is too
     large for chance, given how many entries were looked at.
     """
     drawn = (
@@ -240,12 +267,15 @@ def fit(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
     )
-    sample = save_table(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "y"), "labelled-texts")
+    sample = save_table(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled-texts")
     sizes = {r["y"]: r["count"] for r in sample.groupBy("y").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     prior = log((bad + 0.5) / (good + 0.5)) if bad + good else 0.0
     if not bad or not good:
         return ToxicityModel(trigrams, {}, prior)
+    sample = save_table(without_copies(sample), "distinct-labelled-texts")
+    sizes = {r["y"]: r["count"] for r in sample.groupBy("y").count().collect()}
+    bad, good = sizes[1], sizes[0]
     toxic = save_table(_entry_counts(sample.where("y = 1"), trigrams, None), "toxic-entries")
     tested = toxic.count()
     often = toxic.where(F.col("n") >= 3).orderBy(F.desc("n"), "entry").limit(10 * LEXICON_SIZE).collect()
