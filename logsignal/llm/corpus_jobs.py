@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.llm import embedding_dedup, exact_dedup, packing, quality, secret_scan, simhash_dedup, toxicity
+from logsignal.llm import embedding_dedup, exact_dedup, license_scan, line_dedup, packing, quality, secret_scan, simhash_dedup, toxicity, unigram_pieces
 from logsignal.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -30,9 +30,9 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def tokenizer_file() -> str:
-    """The word-level vocabulary in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder named by TOKENIZER_DIR, which every executor must have."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the known licence that each document is, and those that its lines put it under."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into vocabulary pieces and check that they decode to its text."""
+    return unigram_pieces.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the lines of every document that repeat an earlier line, exactly or within two edits."""
+    return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
