@@ -18,8 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field followed by its separator: a quoted field (doubled quotes
-# allowed inside) or any run of non-comma characters.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# allowed inside) or any run of non-comma characters. The possessive quantifiers
+# keep the matcher from backing up, whose stack a long quoted field would exhaust.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 
 
 def _col(c: Column | str) -> Column:

@@ -4,10 +4,9 @@ No graph framework is needed; every operator is a few joins and aggregations.
 
 The co-occurrence graph links two entities when they share a link. A link with
 ``m`` entities yields ``m(m-1)/2`` pairs, so one popular link could put a
-quadratic amount of work into one task. :func:`pairs_within_groups` splits
-such groups: a group of ``m`` members is cut into ``ceil(m / chunk)`` slices
-on one side of the self-join, and the other side is copied once per slice, so
-every task produces at most about ``chunk * m`` pairs. Connectivity questions
+quadratic amount of work into one task. :func:`pair_blocks` therefore cuts
+groups into slices and joins every two slices apart, so a task's share is
+bounded by the slice size and not by the group. Connectivity questions
 do not need the pairs at all and use star edges instead (see
 ``components.link_star_edges``).
 """
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logsignal.operators.ranking import number_rows, top_k_per_group
 
-PAIR_CHUNK = 4096
+PAIR_CHUNK = 1024
 
 
 def entity_link_edges(obs: DataFrame, entity: str = "entityId", link: str = "linkId") -> DataFrame:
@@ -43,29 +42,38 @@ def graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
-def pairs_within_groups(
-    members: DataFrame, group: str, member: str, chunk: int = PAIR_CHUNK
-) -> DataFrame:
-    """(group, a, b) for every pair ``a < b`` of distinct members of each group.
+def pair_blocks(members: DataFrame, group: str, member: str, chunk: int = PAIR_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the pair join, keyed by (group, block i, block j), i <= j.
 
-    ``members`` must hold distinct (group, member) rows. Groups larger than
-    ``chunk`` are sliced so the pairs of one group spread over many tasks.
+    A group is cut into slices of about ``chunk`` members, and every two slices
+    meet in a block of their own. A block makes at most about ``chunk`` squared
+    pairs, however large its group.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
-    sized = members.join(sizes, group).withColumn(
-        "_slices", F.greatest(F.ceil(F.col("_m") / F.lit(chunk)), F.lit(1)).cast("int")
+    slices = F.ceil(F.col("_m") / F.lit(chunk)).cast("int")
+    sized = members.join(sizes, group).select(
+        group, member, slices.alias("_slices"), F.pmod(F.xxhash64(F.col(member)), slices).cast("int").alias("_slice")
     )
     left = sized.select(
-        F.col(group),
-        F.col(member).alias("a"),
-        F.pmod(F.xxhash64(F.col(member)), F.col("_slices")).cast("int").alias("_slice"),
+        group, F.col(member).alias("_x"), F.col("_slice").alias("_i"), F.explode(F.sequence("_slice", F.col("_slices") - 1)).alias("_j")
     )
     right = sized.select(
-        F.col(group),
-        F.col(member).alias("b"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+        group, F.col(member).alias("_y"), F.col("_slice").alias("_j"), F.explode(F.sequence(F.lit(0), "_slice")).alias("_i")
     )
-    return left.join(right, [group, "_slice"]).where(F.col("a") < F.col("b")).select(group, "a", "b")
+    return left, right
+
+
+def pairs_within_groups(
+    members: DataFrame, group: str, member: str, chunk: int = PAIR_CHUNK
+) -> DataFrame:
+    """(group, a, b) for every pair ``a < b`` of distinct members of each group.
+
+    ``members`` must hold distinct (group, member) rows; see :func:`pair_blocks`
+    for how the pairs of a large group spread over many tasks.
+    """
+    left, right = pair_blocks(members, group, member, chunk)
+    met = left.join(right, [group, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
+    return met.select(group, F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
 
 
 def cooccurrence_edges(

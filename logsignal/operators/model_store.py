@@ -24,10 +24,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logsignal.functions.arrays import adjacent_pairs
 from logsignal.operators.sequences import model_from_counts
+from logsignal.runtime import read_if_present
 
 RECORD_SCHEMA = "batch string, version int, counts string"
 STAGED_SCHEMA = "unigram string, next string, count bigint, batch string"
@@ -40,15 +40,7 @@ def batch_of_key(key: F.Column) -> F.Column:
 
 def merge_log(spark: SparkSession, store: str) -> dict[str, tuple[int, str]]:
     """Recorded merges: batch -> (version, counts path). One row per batch."""
-    try:
-        rows = (
-            spark.read.schema(RECORD_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{store}/merged")
-            .collect()
-        )
-    except AnalysisException:
-        return {}
+    rows = read_if_present(spark, f"{store}/merged", RECORD_SCHEMA).collect()
     return {r["batch"]: (int(r["version"]), r["counts"]) for r in rows}
 
 

@@ -1,10 +1,10 @@
 """Consecutive numbering and top-k without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-:func:`number_rows` instead range-partitions the rows, numbers them inside each
-partition and adds the sizes of the partitions before it. The range-partitioned
-rows are checkpointed first, so the numbering and the partition sizes are
-computed from the same cut even if a task is retried. Only one count per
+:func:`number_rows` instead range-partitions and sorts the rows, numbers them where
+they stand and adds the sizes of the partitions before theirs, with one shuffle.
+The numbered rows are saved first, so the numbers and the partition sizes come
+from the same cut even if a task is retried. Only one count per
 partition (a few hundred numbers at most) is broadcast.
 """
 
@@ -36,11 +36,12 @@ def number_rows(
     n = partitions or shuffle_partitions(spark)
     sort_exprs = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
     keyed = df.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order)])
-    ranged = keyed.repartitionByRange(n, *sort_exprs).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*sort_exprs))
-    )
-    local = cut_lineage(local)
+    # In a sorted partition this id is the partition's number, then the row's place in it.
+    ranged = keyed.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    placed = cut_lineage(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    local = placed.select(
+        "*", F.shiftright("_id", 33).alias("_part"), (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local")
+    ).drop("_id")
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_part",

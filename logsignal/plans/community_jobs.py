@@ -67,11 +67,10 @@ def split_login_files(spark: SparkSession, tables_dir: str, duration: int = lg.D
 
 def validate_login_log(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Status of every login line; failing lines are written to a quarantine table."""
-    lines = lg.read_lines(spark, tables_dir)
-    status = lg.validate_lines(lines)
-    bad = lines.join(status.where(F.col("status") != "ok"), ["line_id", "file_name"])
+    checked = lg.validate_lines(lg.read_lines(spark, tables_dir), keep=("line",))
+    bad = checked.where(F.col("status") != "ok")
     bad.write.mode("errorifexists").parquet(quarantine_path or work_path(spark, "login-quarantine"))
-    return status
+    return checked.drop("line")
 
 
 def entity_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,12 +63,17 @@ def events_session_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.rank_sessions(scores).select("key", "score", "rank")
 
 
+def _user_group(size: int) -> Column:
+    """Number of the group of ``size`` consecutive user ids, as text; whole-number division keeps large ids apart."""
+    return F.expr(f"user_id div {size}").cast("string")
+
+
 def link_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """entityId = user, linkId = (user div 15):event_type:k, with the baseline flag."""
     ev = _complete(events(spark, tables_dir), ["ts", "user_id", "event_type", "k"])
     return ev.select(
         _text("user_id").alias("entityId"),
-        F.concat_ws(":", (F.col("user_id") / 15).cast("long").cast("string"), F.col("event_type"), _text("k")).alias(
+        F.concat_ws(":", _user_group(15), F.col("event_type"), _text("k")).alias(
             "linkId"
         ),
         F.col("baseline").alias("in_baseline"),
@@ -85,9 +90,9 @@ def login_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = _complete(events(spark, tables_dir), ["ts", "user_id", "event_type", "k"])
     return ev.select(
         _text("user_id").alias("orgId"),
-        F.concat(F.lit("ip"), (F.col("user_id") / 5).cast("long").cast("string"), F.lit(":"), F.pmod("k", F.lit(10)).cast("string")).alias("IP"),
+        F.concat(F.lit("ip"), _user_group(5), F.lit(":"), F.pmod("k", F.lit(10)).cast("string")).alias("IP"),
         F.concat(
-            F.lit("br"), (F.col("user_id") / 15).cast("long").cast("string"), F.lit(":"), F.col("event_type"), F.lit(":"), _text("k")
+            F.lit("br"), _user_group(15), F.lit(":"), F.col("event_type"), F.lit(":"), _text("k")
         ).alias("Br"),
         "baseline",
     )
@@ -108,7 +113,7 @@ def events_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = ev.select(
         _text("user_id").alias("entityId"),
         F.concat_ws(
-            ":", (F.col("user_id") / 15).cast("long").cast("string"), _text("k"), F.floor("value").cast("long").cast("string")
+            ":", _user_group(15), _text("k"), F.floor("value").cast("long").cast("string")
         ).alias("linkId"),
     )
     return cc.resolve_entities(links)

@@ -17,7 +17,7 @@ from logsignal.operators import components as cc
 from logsignal.operators import graph as g
 from logsignal.operators.growth import GROWTH_THRESHOLD, degree_growth_alerts, tag_roles
 from logsignal.operators.ranking import number_rows
-from logsignal.runtime import work_path
+from logsignal.runtime import save_table, work_path
 from logsignal.sources import link_log as ll
 from logsignal.sources.entity_map import read_entity_map, write_entity_map
 
@@ -53,11 +53,10 @@ def link_log_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_link_log(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Status of every line; lines that are not ``ok`` are written to a quarantine table."""
     header = ll.header_line(spark, tables_dir)
-    lines = ll.read_lines(spark, tables_dir)
-    status = ll.validate_lines(lines, header)
-    bad = lines.join(status.where(F.col("status") != "ok"), ["line_id", "file_name"])
+    checked = ll.validate_lines(ll.read_lines(spark, tables_dir), header, keep=("line",))
+    bad = checked.where(F.col("status") != "ok")
     bad.write.mode("errorifexists").parquet(quarantine_path or work_path(spark, "link-log-quarantine"))
-    return status
+    return checked.drop("line")
 
 
 def entity_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-occurrence edges with both ends' in-degrees."""
-    edges = cooccurrence(spark, tables_dir)
+    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
     return g.triplets(edges, g.in_degrees(edges))
 
 
@@ -94,7 +93,7 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hub_subgraph(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
     """Hub vertices (in-degree above ``above``) and the edges among them."""
-    edges = cooccurrence(spark, tables_dir)
+    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
     return g.hub_subgraph(edges, g.in_degrees(edges), above)
 
 
@@ -187,17 +186,19 @@ def inspect_link_hubs(
     The node table and the hub-to-hub link table (source, target, weight by
     node index) are written as JSON for a force-directed plot.
     """
-    edges = cooccurrence(spark, tables_dir)
-    deg = g.in_degrees(edges)
-    hub_deg = deg.where(F.col("in_degree") > above)
+    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
+    hub_deg = save_table(g.in_degrees(edges).where(F.col("in_degree") > above), "hubs")
     nodes = number_rows(hub_deg, [F.col("name")], name="node_index", start=0)
-    hub_edges = g.edges_within(edges, hub_deg)
+    hub_edges = save_table(g.edges_within(edges, hub_deg), "hub-edges")
     comps = cc.connected_components(hub_edges)
-    labelled = nodes.join(comps.withColumnRenamed("vertex", "name"), "name", "left").select(
-        F.col("name").alias("entity"),
-        "node_index",
-        "in_degree",
-        F.coalesce(F.col("component"), F.col("name")).alias("component"),
+    labelled = save_table(
+        nodes.join(comps.withColumnRenamed("vertex", "name"), "name", "left").select(
+            F.col("name").alias("entity"),
+            "node_index",
+            "in_degree",
+            F.coalesce(F.col("component"), F.col("name")).alias("component"),
+        ),
+        "hub-nodes",
     )
     out = export_path or work_path(spark, "hub-plot")
     labelled.write.mode("errorifexists").json(f"{out}/nodes")

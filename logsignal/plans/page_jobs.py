@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logsignal.operators import autoencoder as ae
 from logsignal.operators import communities as cm
@@ -17,13 +18,14 @@ from logsignal.operators import components as cc
 from logsignal.operators import page_sessions as ps
 from logsignal.operators import sequences as seq
 from logsignal.operators.ranking import top_k_per_group
-from logsignal.runtime import work_path
+from logsignal.runtime import save_table, work_path
 from logsignal.sources.tables import read_table
 
 SPLIT_AT = "2025-03-01 00:00:00"
 TOP_PER_ORG = 10
 SEED = 42
 OUTLIER_QUANTILE = 0.99
+TRAINING_BATCH = 32
 
 
 def hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,12 +33,17 @@ def hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_page_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Valid hits, once each; invalid ones go to a quarantine table with a reason."""
-    valid, invalid = ps.split_valid(hits(spark, tables_dir))
+    """Valid hits, once each; invalid ones go to a quarantine folder with a reason.
+
+    One pass deduplicates, checks and writes all hits, by ``checked=valid`` and
+    ``checked=quarantine``.
+    """
+    checked = ps.checked_hits(hits(spark, tables_dir))
     base = out or work_path(spark, "clean-hits")
-    valid.write.mode("errorifexists").parquet(f"{base}/hits")
-    invalid.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/hits").select(*ps.HIT_COLUMNS)
+    side = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    checked.withColumn("checked", side).write.mode("errorifexists").partitionBy("checked").parquet(base)
+    stored = spark.read.schema(StructType([*checked.schema.fields, StructField("checked", StringType())])).parquet(base)
+    return stored.where("checked = 'valid'").select(*ps.HIT_COLUMNS)
 
 
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,21 +65,25 @@ def extract_session_transitions(spark: SparkSession, tables_dir: str, out: str |
     return spark.read.parquet(path)
 
 
-def session_matrix(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    h = hits(spark, tables_dir)
-    trans = ps.transitions(h)
-    roles = ps.session_roles(h, SPLIT_AT)
-    vocab = ps.transition_vocabulary(trans, roles)
-    base = out or work_path(spark, "session-matrix")
-    vocab.write.mode("errorifexists").parquet(f"{base}/vocabulary")
-    vocab = spark.read.parquet(f"{base}/vocabulary")
-    ps.session_matrix(trans, roles, vocab).write.mode("errorifexists").parquet(f"{base}/vectors")
-    return spark.read.parquet(f"{base}/vectors")
+def saved_transitions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sessions' transitions with their dataset, and the vocabulary, both saved: one pass over the hits."""
+    trans = save_table(ps.dated_transitions(hits(spark, tables_dir), SPLIT_AT), "transitions")
+    return trans, save_table(ps.transition_vocabulary(trans), "vocabulary")
 
 
 def build_session_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 64-wide mean-lapse vector per session over the most frequent baseline transitions."""
-    return session_matrix(spark, tables_dir).select("session_key", "dataset", "features")
+    return save_table(ps.session_matrix(*saved_transitions(spark, tables_dir)), "session-vectors")
+
+
+def scaled_session_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean lapses and counts per session over the same transitions, scaled to 0..1 by the baseline sessions."""
+    trans, vocab = saved_transitions(spark, tables_dir)
+    cells = save_table(ps.session_cells(trans, vocab, counts=True), "session-cells")
+    positions = vocab.select("unigram", "next", F.explode(F.array("position", F.col("position") + ps.VOCABULARY_SIZE)).alias("position"))
+    scaled = save_table(positions.join(ps.cell_scales(cells), "position", "left").fillna(1.0, ["scale"]), "scaled-vocabulary")
+    scales = {r["position"]: r["scale"] for r in scaled.collect()}  # two per vocabulary entry
+    return save_table(ps.scaled_matrix(cells, scales), "scaled-session-vectors")
 
 
 def session_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,20 +136,22 @@ def hit_browser_alert_efficacy(spark: SparkSession, tables_dir: str) -> DataFram
 def hits_autoencoder_scoring(
     spark: SparkSession, tables_dir: str, seed: int = SEED, quantile: float = OUTLIER_QUANTILE
 ) -> DataFrame:
-    """Train the autoencoder on baseline session vectors and flag test sessions it fits badly.
+    """Train the autoencoder on scaled baseline session vectors and flag test sessions it fits badly.
 
     The threshold is the ``quantile`` of the baseline sessions' own errors.
     """
-    vectors = session_matrix(spark, tables_dir).withColumnRenamed("session_key", "vec_key")
-    result = ae.fit_autoencoder(vectors.where(F.col("dataset") == "baseline"), seed)
-    scored = ae.score_vectors(vectors, result.net)
-    threshold = scored.where(F.col("dataset") == "baseline").agg(
-        F.percentile_approx("rms", quantile, 10000)
-    ).first()[0]
-    return (
-        scored.where((F.col("dataset") == "test") & (F.col("rms") > F.lit(threshold)))
-        .select(F.col("vec_key").alias("session_key"), "rms", F.lit(threshold).alias("threshold"))
-    )
+    return flag_badly_fitted(scaled_session_vectors(spark, tables_dir), seed, quantile)[0]
+
+
+def flag_badly_fitted(vectors: DataFrame, seed: int = SEED, quantile: float = OUTLIER_QUANTILE) -> tuple[DataFrame, ae.TrainingResult]:
+    """session_key, rms, threshold of the flagged test sessions, and the training they rest on."""
+    vectors = vectors.withColumnRenamed("session_key", "vec_key")
+    baseline = vectors.where(F.col("dataset") == "baseline")
+    result = ae.fit_autoencoder(baseline, seed, batch=TRAINING_BATCH, scaled_init=True, accumulator=0.0)
+    scored = save_table(ae.score_vectors(vectors, result.net, keep=("vec_key", "dataset")), "session-errors")
+    threshold = scored.where(F.col("dataset") == "baseline").agg(F.percentile_approx("rms", quantile, 10000)).first()[0]
+    flagged = scored.where((F.col("dataset") == "test") & (F.col("rms") > F.lit(threshold)))
+    return flagged.select(F.col("vec_key").alias("session_key"), "rms", F.lit(threshold).alias("threshold")), result
 
 
 # --- DuckDB statements of the same results -------------------------------------------

@@ -28,7 +28,8 @@ def vectors(spark: SparkSession, tables_dir: str, dataset: str | None = None) ->
 
 
 def width(spark: SparkSession, tables_dir: str) -> int:
-    return int(vectors(spark, tables_dir).agg(F.max(F.size("features"))).first()[0])
+    """Width of the vectors, read from one row (:func:`matrix_shape` checks that all are equal)."""
+    return int(vectors(spark, tables_dir).select(F.size("features")).first()[0])
 
 
 def given_network(spark: SparkSession, tables_dir: str, net: ae.Network | None) -> ae.Network:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,6 +53,20 @@ def save_table(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``, or none if the path does not exist.
+
+    Any other failure, such as a damaged file, is raised: it must not pass for
+    an empty table.
+    """
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and return the saved copy.
 

@@ -112,8 +112,10 @@ def read_by_header(lines: DataFrame, header: str, names: Sequence[str] = HEADER_
     return kept.select("line_id", "file_name", *[field(f, pos[n]).alias(n) for n in names])
 
 
-def validate_lines(lines: DataFrame, header: str, link_idx: int = 0, entity_idx: int = 3) -> DataFrame:
-    """line_id, file_name, status: the first problem found, or ``ok``.
+def validate_lines(
+    lines: DataFrame, header: str, link_idx: int = 0, entity_idx: int = 3, keep: Sequence[str] = ()
+) -> DataFrame:
+    """line_id, file_name, ``keep``, status: the first problem found, or ``ok``.
 
     ``empty``, ``header``, ``short`` (under four CSV fields), ``shifted`` (the
     quote-deleting split disagrees with CSV on the link or entity field),
@@ -134,7 +136,7 @@ def validate_lines(lines: DataFrame, header: str, link_idx: int = 0, entity_idx:
         .when((field(csv, link_idx) == "") | (field(csv, entity_idx) == ""), "bad_id")
         .otherwise("ok")
     )
-    return lines.select("line_id", "file_name", status.alias("status"))
+    return lines.select("line_id", "file_name", *keep, status.alias("status"))
 
 
 def with_role(obs: DataFrame, baseline_files: Sequence[str], test_files: Sequence[str]) -> DataFrame:

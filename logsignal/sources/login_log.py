@@ -10,6 +10,8 @@ and the chosen names become a filter that Parquet pushes into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def logins(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """line_id, file_name, n_fields, status (empty, short, blank_field, extra or ok)."""
+def validate_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """line_id, file_name, ``keep``, n_fields, status (empty, short, blank_field, extra or ok)."""
     f = split_fields(F.col("line"), SEP)
     n = F.size(f)
     blank = (field(f, 0) == "") | (field(f, 2) == "") | (field(f, 3) == "")
@@ -56,7 +58,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(n > len(FIELDS), "extra")
         .otherwise("ok")
     )
-    return lines.select("line_id", "file_name", n.cast("long").alias("n_fields"), status.alias("status"))
+    return lines.select("line_id", "file_name", *keep, n.cast("long").alias("n_fields"), status.alias("status"))
 
 
 def ordered_files(file_names: list[str]) -> list[str]:

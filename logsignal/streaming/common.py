@@ -13,6 +13,7 @@ batch. Reading the log therefore gives the current result at any time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from logsignal.runtime import work_path
+from logsignal.runtime import read_if_present, work_path
 
 
 def as_glob(path: str) -> str:
@@ -44,17 +45,22 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files:
 
 
 def saved_once(df: DataFrame, path: str) -> DataFrame:
-    """Save ``df`` at ``path`` unless an earlier run already did; return the saved copy.
+    """Save ``df`` under ``path`` unless an earlier run already did; return the saved copy.
 
     Inputs a stream is evaluated against (baseline tables, communities) are
     part of its state: a restarted stream reuses them instead of rebuilding.
+    The rows go to a folder of their own, which is recorded once it is
+    complete, so a run stopped halfway leaves nothing that a restart would trip
+    over.
     """
     spark = df.sparkSession
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    record = read_if_present(spark, f"{path}/saved", "folder string").orderBy("folder").first()
+    if record is None:
+        folder = f"{path}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{path}/saved")
+        record = [folder]
+    return spark.read.schema(df.schema).parquet(record[0])
 
 
 def state_folder(spark: SparkSession, name: str, given: str | None) -> str:
@@ -70,22 +76,25 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def append_updates(log_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each batch's rows with its ``batch_id``."""
+    """A ``foreachBatch`` function appending each batch's rows with its ``batch_id``.
+
+    The batch is held while it is written, as ``prepare`` may read it twice.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         rows = prepare(batch) if prepare else batch
         rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        batch.unpersist()
 
     return write
 
 
-def latest_rows(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the row written by the newest batch (replays of a batch are identical)."""
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+def latest_rows(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the row written by the newest batch (replays of a batch are identical).
+
+    A log that does not exist yet has no rows; one that cannot be read is an error.
+    """
+    log = read_if_present(spark, log_path, f"{schema}, batch_id bigint")
     newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, [*keys, "batch_id"]).drop("batch_id").dropDuplicates(list(keys))

@@ -5,15 +5,16 @@ Windows are whole hours of ``ts``. A hit counts only if it arrives
 applied to each hit, so the result does not depend on arrival order or batch
 sizes.
 
-State is bounded by a watermark on each hit's deadline (window end plus
-lateness). Hits arrive in ``received_at`` order and ``ts <= received_at``, so
-every deadline seen so far is at most the latest arrival plus one hour plus
-the lateness; with that delay (plus ``disorder``, slack for arrivals slightly
-out of order) the watermark never passes a hit that still counts, and a
-window's state is dropped once no hit can count for it any more. Repeated
-deliveries are removed by ``dropDuplicates`` on (hit id, deadline), whose state
-the same watermark evicts. Per open window the stream keeps its hit count and
-its distinct user ids, never its hit ids.
+Each hit is turned into two sightings, one of its id and one of its user, and
+``dropDuplicates`` keeps the first of each in a window. A window's state is two
+counters; the sightings' state is spread over the partitions, however many
+users a tenant has.
+
+State is bounded by arrival time: the watermark follows ``received_at``, and a
+window is dropped once it passes the window's deadline (its end plus the
+lateness), since no hit that arrives later can count. A hit dated in the future
+holds its own window open longer and no other one back. ``disorder`` is slack
+for arrivals slightly out of order.
 """
 
 from __future__ import annotations
@@ -51,17 +52,22 @@ def stream_activity(
 ) -> DataFrame:
     schema = spark.read.parquet(source).schema
     hits = counted_hits(stream_folder(spark, source, schema, max_files), lateness_hours)
-    delay = f"{1 + lateness_hours + disorder_hours} hours"
     # Watermarks need an instant type; the cast from timestamp_ntz keeps the order.
-    hits = hits.withColumn("deadline", F.col("deadline").cast("timestamp"))
-    unique = hits.withWatermark("deadline", delay).dropDuplicates(["hit_id", "deadline"])
-    per_window = unique.groupBy("org_id", "window_start", "deadline").agg(
-        F.count(F.lit(1)).alias("hits"), F.collect_set("user_id").alias("user_ids")
+    arrived = hits.withColumn("arrived", F.col("received_at").cast("timestamp")).withWatermark("arrived", f"{disorder_hours} hours")
+    # The column property makes the deadline the time that state is dropped by.
+    deadline = F.col("deadline").cast("timestamp").alias(
+        "deadline", metadata={"spark.watermarkDelayMs": disorder_hours * 3_600_000}
+    )
+    sightings = F.array(
+        F.struct(F.lit("hit").alias("kind"), F.col("hit_id").cast("string").alias("value")),
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("value")),
     )
-    counts = append_updates(
-        f"{base}/updates",
-        lambda b: b.select("org_id", "window_start", "hits", F.size("user_ids").cast("long").alias("users")),
+    seen = arrived.select("org_id", "window_start", deadline, F.explode(sightings).alias("s"))
+    first = seen.select("org_id", "window_start", "deadline", "s.kind", "s.value").where("value is not null").dropDuplicates()
+    per_window = first.groupBy("org_id", "window_start", "deadline").agg(
+        F.count_if(F.col("kind") == "hit").alias("hits"), F.count_if(F.col("kind") == "user").alias("users")
     )
+    counts = append_updates(f"{base}/updates", lambda b: b.drop("deadline"))
     run_until_caught_up(per_window.writeStream.outputMode("update").foreachBatch(counts), f"{base}/checkpoint")
     return latest_rows(spark, f"{base}/updates", ["org_id", "window_start"], RESULT_SCHEMA)
 

@@ -2,11 +2,12 @@
 
 The baseline days are a fixed table: their distinct (link, entity) pairs and
 each link's baseline degree. Streamed lines are parsed, and pairs already seen
-in the baseline are removed with a stream-static anti join; the stream keeps
-per link the set of its new entities. Every change appends the link's degrees
-to the update log, and a link enters the alert log in the batch where it first
-reaches the threshold. Because new entities only accumulate, an alert is never
-withdrawn.
+in the baseline are removed with a stream-static anti join. ``dropDuplicates``
+keeps the first sighting of each new (link, entity), with its state spread over
+the partitions, and per link only their number is kept. Every change appends
+the link's degrees to the update log, and a link enters the alert log once, in
+the batch where it first reaches the threshold. Because new entities only
+accumulate, an alert is never withdrawn.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logsignal.operators.growth import GROWTH_THRESHOLD
 from logsignal.plans.link_jobs import observations
+from logsignal.runtime import read_if_present
 from logsignal.sources import link_log as ll
 from logsignal.sources.tables import table_path
 from logsignal.streaming.common import latest_rows, run_until_caught_up, saved_once, state_folder, stream_folder
@@ -25,6 +27,11 @@ from logsignal.streaming.common import latest_rows, run_until_caught_up, saved_o
 RESULT_SCHEMA = "linkId string, deg_baseline bigint, deg_combined bigint, delta bigint"
 
 
+def alert_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert raised so far, with the degrees and the batch in which its link reached the threshold."""
+    return read_if_present(spark, f"{base}/alerts", f"{RESULT_SCHEMA}, batch_id bigint")
+
+
 def stream_growth(
     spark: SparkSession,
     source: str,
@@ -36,29 +43,28 @@ def stream_growth(
     max_files: int | None = None,
 ) -> DataFrame:
     pairs = saved_once(baseline.select("linkId", "entityId").distinct(), f"{base}/baseline_pairs")
-    saved_once(pairs.groupBy("linkId").agg(F.count(F.lit(1)).alias("deg_baseline")), f"{base}/baseline_degrees")
+    degrees = saved_once(pairs.groupBy("linkId").agg(F.count(F.lit(1)).alias("deg_baseline")), f"{base}/baseline_degrees")
     schema = spark.read.parquet(source).schema
     lines = stream_folder(spark, source, schema, max_files)
     if test_files is not None:
         lines = lines.where(F.col("file_name").isin(list(test_files)))
     obs = ll.link_observations(lines, header)
-    new = obs.join(pairs, ["linkId", "entityId"], "left_anti")
-    per_link = new.groupBy("linkId").agg(F.collect_set("entityId").alias("new_entities"))
+    new = obs.join(pairs, ["linkId", "entityId"], "left_anti").select("linkId", "entityId").dropDuplicates()
+    per_link = new.groupBy("linkId").agg(F.count(F.lit(1)).alias("delta"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deg = batch.sparkSession.read.parquet(f"{base}/baseline_degrees")
         rows = (
-            batch.join(deg, "linkId", "left")
-            .select(
-                "linkId",
-                F.coalesce(F.col("deg_baseline"), F.lit(0)).cast("long").alias("deg_baseline"),
-                F.size("new_entities").cast("long").alias("delta"),
-            )
-            .withColumn("deg_combined", F.col("deg_baseline") + F.col("delta"))
+            batch.join(degrees, "linkId", "left")
+            .withColumn("deg_baseline", F.coalesce(F.col("deg_baseline"), F.lit(0)).cast("long"))
+            .select("linkId", "deg_baseline", (F.col("deg_baseline") + F.col("delta")).alias("deg_combined"), "delta")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .persist()
         )
         rows.write.mode("append").parquet(f"{base}/updates")
-        rows.where(F.col("delta") >= threshold).write.mode("append").parquet(f"{base}/alerts")
+        raised = alert_log(batch.sparkSession, base).select("linkId")
+        first = rows.where(F.col("delta") >= threshold).join(raised, "linkId", "left_anti")
+        first.write.mode("append").parquet(f"{base}/alerts")
+        rows.unpersist()
 
     run_until_caught_up(per_link.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint")
     latest = latest_rows(spark, f"{base}/updates", ["linkId"], RESULT_SCHEMA)

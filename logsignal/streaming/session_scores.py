@@ -27,22 +27,26 @@ from logsignal.streaming.common import (
 )
 
 
-def score_changed_sessions(model_path: str, split_at: str = SPLIT_AT):
-    """The per-batch step: rebuild each changed testing session and score it."""
+def score_changed_sessions(model: DataFrame, split_at: str = SPLIT_AT):
+    """The per-batch step: rebuild each changed session and score it if it is a testing one.
+
+    A late hit can move a session's start before ``split_at``. Such a session
+    gets a row with a null score, which withdraws the one it had.
+    """
 
     def prepare(changed: DataFrame) -> DataFrame:
-        model = changed.sparkSession.read.parquet(model_path)
         ordered = changed.select("key", F.array_sort("hits").alias("_h"))
-        sessions = ordered.where(F.col("_h")[0]["ts"] >= F.to_timestamp_ntz(F.lit(split_at))).select(
-            "key", F.transform("_h", lambda h: h["page"]).alias("token")
-        )
-        return seq.score_sessions(seq.transition_log_probs(sessions, model))
+        testing = F.col("_h")[0]["ts"] >= F.to_timestamp_ntz(F.lit(split_at))
+        sessions = ordered.where(testing).select("key", F.transform("_h", lambda h: h["page"]).alias("token"))
+        withdrawn = ordered.where(~testing).select("key", F.lit(None).cast("double").alias("score"))
+        scores = seq.score_sessions(seq.transition_log_probs(sessions, model))
+        return scores.select("key", "score").unionByName(withdrawn)
 
     return prepare
 
 
 def stream_scores(
-    spark: SparkSession, source: str, model_path: str, base: str, max_files: int | None = None
+    spark: SparkSession, source: str, model: DataFrame, base: str, max_files: int | None = None
 ) -> DataFrame:
     schema = spark.read.parquet(source).schema
     hits = stream_folder(spark, source, schema, max_files).where(
@@ -52,10 +56,10 @@ def stream_scores(
         F.collect_set(F.struct("ts", "hit_id", "page")).alias("hits")
     )
     writer = per_session.writeStream.outputMode("update").foreachBatch(
-        append_updates(f"{base}/updates", score_changed_sessions(model_path))
+        append_updates(f"{base}/updates", score_changed_sessions(model))
     )
     run_until_caught_up(writer, f"{base}/checkpoint")
-    return latest_rows(spark, f"{base}/updates", ["key"], "key string, score double")
+    return latest_rows(spark, f"{base}/updates", ["key"], "key string, score double").where("score is not null")
 
 
 def stream_session_scores(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
@@ -63,5 +67,4 @@ def stream_session_scores(spark: SparkSession, tables_dir: str, state: str | Non
     base = state_folder(spark, "stream-session-scores", state)
     sessions = ps.sessionize(read_table(spark, tables_dir, "page_hits"), SPLIT_AT)
     model = seq.fit_transition_model(sessions.where(F.col("dataset") == "training"))
-    saved_once(model, f"{base}/model")
-    return stream_scores(spark, table_path(tables_dir, "page_hits"), f"{base}/model", base).select("key", "score")
+    return stream_scores(spark, table_path(tables_dir, "page_hits"), saved_once(model, f"{base}/model"), base).select("key", "score")

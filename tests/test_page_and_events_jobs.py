@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +98,59 @@ def test_hit_user_groups(spark, sf001):
     assert all(rep[r] == r for r in rep.values())
     assert all(r["group_size"] >= 2 for r in rows)
     assert pj.hit_browser_alert_efficacy(spark, sf001).where(F.col("new_alerts") > F.col("old_alerts")).count() == 0
+
+
+def test_unusual_sessions_of_ordinary_length_are_flagged(spark):
+    """All sessions walk one loop, but for one baseline and one test session, at the same pace and length. All made up."""
+    r = random.Random(3)
+    loops = [["/home", "/list", "/item", "/cart"], ["/login", "/mail", "/read", "/reply"]]
+
+    def walk(pages):
+        seconds, out = 0.0, []
+        for page in pages:
+            out.append((page, seconds))
+            seconds += r.uniform(8, 12)
+        return out
+
+    rows = []
+    for k in range(240):
+        pages = loops[k == 7] * 4
+        rows += [(f"s{k:03d}", p, t, "2025-02-20" if k < 200 else "2025-03-02") for p, t in walk(pages)]
+    rows += [("odd", p, t, "2025-03-02") for p, t in walk(loops[1] * 4)]
+    start = F.to_timestamp_ntz(F.concat("day", F.lit(" 00:00:00")))
+    hits = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], "hit_id long, session_key string, page string, t double, day string"
+    ).withColumn("ts", start + F.make_dt_interval(secs=F.col("t").cast("decimal(18,6)")))
+    trans = ps.dated_transitions(hits, pj.SPLIT_AT)
+    cells = ps.session_cells(trans, ps.transition_vocabulary(trans), counts=True)
+    scales = {x["position"]: x["scale"] for x in ps.cell_scales(cells).collect()}
+    vectors = ps.scaled_matrix(cells, scales)
+    flagged, training = pj.flag_badly_fitted(vectors)
+    assert training.curve[-1][1] < 0.5 * training.curve[0][1]
+    worst = flagged.orderBy(F.desc("rms")).first()
+    assert worst["session_key"] == "odd"
+
+
+def test_session_vectors_match_plain_calculation(spark, odd_dir):
+    hits = {h["hit_id"]: h for h in pj.hits(spark, odd_dir).collect() if h["session_key"] is not None and h["page"] is not None}
+    sessions: dict[str, list] = {}
+    for h in sorted(hits.values(), key=lambda h: (h["ts"], h["hit_id"])):
+        sessions.setdefault(h["session_key"], []).append(h)
+    split = dt.datetime.fromisoformat(pj.SPLIT_AT)
+    steps = {k: [((a["page"], b["page"]), (b["ts"] - a["ts"]).total_seconds()) for a, b in zip(s, s[1:])] for k, s in sessions.items() if len(s) > 1}
+    role = {k: "baseline" if sessions[k][0]["ts"] < split else "test" for k in steps}
+    tally = Counter(pair for k, s in steps.items() if role[k] == "baseline" for pair, _ in s)
+    vocabulary = sorted(sorted(tally, key=lambda p: (-tally[p], p[0].encode(), p[1].encode()))[:64], key=lambda p: (p[0].encode(), p[1].encode()))
+    cells = {}
+    for k, s in steps.items():
+        lapses = {p: [t for q, t in s if q == p] for p in {q for q, _ in s}}
+        mean = [sum(lapses[p]) / len(lapses[p]) if p in lapses else 0.0 for p in vocabulary]
+        cells[k] = mean + [float(len(lapses.get(p, []))) for p in vocabulary]
+    got = {r["session_key"]: (r["dataset"], r["features"]) for r in pj.build_session_matrix(spark, odd_dir).collect()}
+    assert got == {k: (role[k], pytest.approx(c[:64])) for k, c in cells.items()}
+    scales = []
+    for i in range(128):
+        values = sorted(c[i] for k, c in cells.items() if role[k] == "baseline" and c[i])
+        scales.append(next(v for n, v in enumerate(values, 1) if n >= 0.99 * len(values)) if values else 1.0)
+    scaled = {r["session_key"]: r["features"] for r in pj.scaled_session_vectors(spark, odd_dir).collect()}
+    assert scaled == {k: pytest.approx([min(v / s, 1.0) for v, s in zip(c, scales)]) for k, c in cells.items()}

@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logsignal.operators import page_sessions as ps
+from logsignal.operators import sequences as seq
 from logsignal.plans import community_jobs as cj
 from logsignal.plans import link_jobs as lj
 from logsignal.plans import page_jobs as pj
 from logsignal.sources import link_log as ll
 from logsignal.sources import login_log as lg
-from logsignal.streaming import browser_alerts, hit_ingest, hourly_activity, link_growth, session_scores
+from logsignal.streaming import browser_alerts, common, hit_ingest, hourly_activity, link_growth, session_scores
 from tests.conftest import spark_rows
 
 
@@ -53,16 +56,12 @@ def test_stream_scores_equal_batch(spark, sf0001, tmp_path):
     hits = pj.hits(spark, sf0001)
     parts = _arrivals(hits, str(tmp_path / "arrivals"), ["received_at", "hit_id"], 3)
     base = str(tmp_path / "state")
-    from logsignal.operators import page_sessions as ps
-    from logsignal.operators import sequences as seq
-
     model = seq.fit_transition_model(ps.sessionize(hits, pj.SPLIT_AT).where("dataset = 'training'"))
-    model.write.parquet(f"{base}/model")
     src = str(tmp_path / "in")
     _stage(parts, src, 1)
-    session_scores.stream_scores(spark, src, f"{base}/model", base, max_files=1)
+    session_scores.stream_scores(spark, src, model, base, max_files=1)
     _stage(parts, src, 3)
-    got = session_scores.stream_scores(spark, src, f"{base}/model", base, max_files=1)
+    got = session_scores.stream_scores(spark, src, model, base, max_files=1)
     want = pj.page_hit_session_anomalies(spark, sf0001).select("key", "score")
     assert spark_rows(got) == spark_rows(want)
 
@@ -78,9 +77,8 @@ def test_stream_link_growth_equals_batch(spark, sf001, tmp_path):
     _stage(parts, src, 3)
     got = link_growth.stream_growth(spark, src, header, baseline, base, max_files=1)
     assert spark_rows(got) == spark_rows(lj.detect_link_growth(spark, sf001))
-    alerts = spark.read.parquet(f"{base}/alerts")
-    first = alerts.groupBy("linkId").agg(F.min("batch_id")).count()
-    assert first == got.count()
+    alerts = link_growth.alert_log(spark, base)
+    assert alerts.count() == alerts.select("linkId").distinct().count() == got.count()
 
 
 def test_stream_browser_alerts_equal_batch(spark, sf001, tmp_path):
@@ -137,3 +135,72 @@ def test_hourly_state_is_evicted(spark, sf001, tmp_path, monkeypatch):
     assert len(held) >= 6 and removed > 0
     assert max(held) < windows / 2
 
+
+
+def _hits(spark, rows):
+    """Page hits from (hit_id, session_key, user_id, page, ts, received_at), all of one tenant."""
+    df = spark.createDataFrame(rows, "hit_id long, session_key string, user_id string, page string, ts string, received_at string")
+    times = {c: F.to_timestamp_ntz(F.col(c)) for c in ("ts", "received_at")}
+    return df.withColumns(times).withColumn("org_id", F.lit("org-1"))
+
+
+def _write_files(frames, folder):
+    for k, frame in enumerate(frames):
+        frame.coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+    return [os.path.join(folder, f"part-{k}") for k in range(len(frames))]
+
+
+def test_late_hit_before_the_split_withdraws_a_score(spark, tmp_path):
+    hit = lambda n, page, ts: (n, "s-1", "u", page, ts, ts)
+    first = [hit(1, "/a", "2025-03-01 00:10:00"), hit(2, "/b", "2025-03-01 00:11:00")]
+    late = [hit(3, "/a", "2025-02-28 23:59:00")]
+    parts = _write_files([_hits(spark, first), _hits(spark, late)], str(tmp_path / "arrivals"))
+    sessions = spark.createDataFrame([("t", ["/a", "/b", "/a", "/c"])], "key string, token array<string>")
+    model = seq.fit_transition_model(sessions)
+    src, base = str(tmp_path / "in"), str(tmp_path / "state")
+    _stage(parts, src, 1)
+    assert [r["key"] for r in session_scores.stream_scores(spark, src, model, base, max_files=1).collect()] == ["s-1"]
+    _stage(parts, src, 2)
+    assert session_scores.stream_scores(spark, src, model, base, max_files=1).collect() == []
+
+
+def test_link_alert_is_raised_once(spark, tmp_path):
+    header = "linkId,eventTime,channel,entityId"
+    batch = lambda *ids: spark.createDataFrame([(k, "f", f"l1,t,c,e{k}") for k in ids], "line_id long, file_name string, line string")
+    parts = _write_files([batch(1, 2), batch(2, 3), batch(4), batch(5)], str(tmp_path / "arrivals"))
+    baseline = spark.createDataFrame([("l1", "e0")], "linkId string, entityId string")
+    src, base = str(tmp_path / "in"), str(tmp_path / "state")
+    _stage(parts, src, 4)
+    got = link_growth.stream_growth(spark, src, header, baseline, base, max_files=1)
+    assert [tuple(r) for r in got.collect()] == [("l1", 1, 6, 5)]
+    assert [(r["linkId"], r["delta"]) for r in link_growth.alert_log(spark, base).collect()] == [("l1", 3)]
+
+
+def test_future_dated_hit_holds_no_window_back(spark, tmp_path):
+    hit = lambda n, ts, received: (n, "s", f"u{n % 2}", "/a", f"2025-02-2{ts}", f"2025-02-2{received}")
+    batches = [
+        [hit(1, "1 10:05:00", "1 10:05:00"), hit(2, "3 10:05:00", "1 10:06:00")],
+        [hit(3, "1 10:20:00", "1 10:30:00")],
+        [hit(4, "1 10:40:00", "1 12:50:00"), hit(3, "1 10:20:00", "1 12:51:00")],
+        [hit(5, "1 10:50:00", "1 13:10:00")],
+    ]
+    parts = _write_files([_hits(spark, b) for b in batches], str(tmp_path / "arrivals"))
+    src = str(tmp_path / "in")
+    _stage(parts, src, 4)
+    got = hourly_activity.stream_activity(spark, src, str(tmp_path / "state"), max_files=1).collect()
+    assert sorted((str(r["window_start"]), r["hits"], r["users"]) for r in got) == [("2025-02-21 10:00:00", 3, 2), ("2025-02-23 10:00:00", 1, 1)]
+
+
+def test_damaged_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    assert common.latest_rows(spark, str(tmp_path / "none"), ["k"], "k string").collect() == []
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_bytes(b"not a parquet file")
+    with pytest.raises(Exception, match="part-0"):
+        common.latest_rows(spark, str(tmp_path / "log"), ["k"], "k string").collect()
+
+
+def test_inputs_are_saved_once_even_after_a_broken_run(spark, tmp_path):
+    path = tmp_path / "kept"
+    (path / "half-written").mkdir(parents=True)
+    assert common.saved_once(spark.range(3), str(path)).count() == 3
+    assert common.saved_once(spark.range(9), str(path)).count() == 3

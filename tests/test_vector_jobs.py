@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,8 +30,7 @@ def test_zero_network_fixture(spark):
     _, _, gb = ae.loss_and_gradients(net, x)
     assert gb[-1] == pytest.approx([-1 / 12, 1 / 24, 0, 1 / 24])
     flat, ms = net.flat(), np.ones(net.flat().size)
-    rng = np.random.default_rng(0)
-    new, _, _ = ae.rmsprop_steps(flat, ms, net.widths, x, 1, 3, 0.01, rng)
+    new, _, _ = ae.rmsprop_step(flat, ms, net.widths, x, 0.01)
     bias = ae.Network.from_flat(new, net.widths).biases[-1]
     assert bias == pytest.approx([0.00087807, -0.00043916, 0, -0.00043916], abs=1e-7)
 
@@ -52,23 +52,37 @@ def test_gradients_match_finite_differences():
         assert analytic[i] == pytest.approx((lu - ld) / (2 * eps), rel=1e-4, abs=1e-9)
 
 
-def test_one_shard_equals_plain_numpy(spark):
+def test_averaged_training_equals_plain_numpy(spark):
     rng = np.random.default_rng(5)
-    x = rng.random((40, 6))
-    keys = [f"k{i:02d}" for i in range(40)]
-    df = spark.createDataFrame([(k, r.tolist()) for k, r in zip(keys, x)], "vec_key string, features array<double>")
-    res = ae.fit_autoencoder(df, seed=9, epochs=3, batch=8, hidden=(5, 4), scaled_init=True)
+    x = {f"k{i:02d}": rng.random(6) for i in range(70)}
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in x.items()], "vec_key string, features array<double>")
+    res = ae.fit_autoencoder(df, seed=9, epochs=3, batch=8, hidden=(5, 4), shards=4, scaled_init=True)
     net = ae.random_network(6, 9, (5, 4), True)
     flat, ms = net.flat(), np.ones(net.flat().size)
-    order = np.argsort(keys)
-    xs = x[order]
-    losses = []
-    for epoch in range(1, 4):
-        flat, ms, last = ae.rmsprop_steps(flat, ms, net.widths, xs, 40 // 8, 8, 0.01, np.random.default_rng([9, epoch, 0]))
-        losses.append(last)
-    assert res.shards == 1
+    drawn = df.select(
+        "vec_key",
+        F.pmod(F.xxhash64(F.lit(9), "vec_key"), F.lit(4)).alias("shard"),
+        *[F.xxhash64(F.lit(9), F.lit(e), "vec_key").alias(f"e{e}") for e in (1, 2, 3)],
+    ).collect()
+    for epoch in (1, 2, 3):
+        done = []
+        for shard in range(4):
+            keys = [r["vec_key"] for r in sorted(drawn, key=lambda r: r[f"e{epoch}"]) if r["shard"] == shard]
+            f, m = flat, ms
+            for start in range(0, len(keys) - 7, 8):
+                f, m, loss = ae.rmsprop_step(f, m, net.widths, np.array([x[k] for k in keys[start : start + 8]]), 0.01)
+            done.append((len(keys) // 8 * 8, f, m, loss))
+        weights = [d[0] for d in done]
+        assert min(weights) > 0
+        flat, ms, loss = (np.average(np.array([d[k] for d in done]), axis=0, weights=weights) for k in (1, 2, 3))
+        assert res.curve[epoch - 1] == (epoch, pytest.approx(loss))
     assert res.net.flat() == pytest.approx(flat)
-    assert [c for _, c in res.curve] == pytest.approx(losses)
+
+
+def test_mini_batches_use_small_shards_whole():
+    frame = lambda shard, n: pd.DataFrame({"shard": shard, "features": [[float(k)] for k in range(n)]})
+    got = ae.mini_batches(iter([frame(0, 3), frame(1, 2), frame(1, 5), frame(2, 4)]), 4)
+    assert [(s, x.ravel().tolist()) for s, x in got] == [(0, [0, 1, 2]), (1, [0, 1, 0, 1]), (2, [0, 1, 2, 3])]
 
 
 def test_formula_network_scores_match_numpy(spark, sf0001):
