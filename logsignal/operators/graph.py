@@ -87,17 +87,20 @@ def cooccurrence_edges(
     )
 
 
-def in_degrees(edges: DataFrame) -> DataFrame:
+def in_degrees(edges: DataFrame, direction: str = "in") -> DataFrame:
     """name, in_degree for every end of ``edges``; in_degree counts edges pointing to it.
 
-    One aggregation over both ends: each edge contributes 1 to its destination
-    and 0 to its source, so sources without incoming edges get 0.
+    With ``direction="both"`` outgoing edges count too, which gives a vertex's
+    number of neighbours. One aggregation over both ends: each edge contributes
+    1 to its destination and 0 (or 1) to its source, so sources without
+    incoming edges are listed as well.
     """
+    out = int(_checked(direction) == "both")
     ends = edges.select(
         F.explode(
             F.array(
                 F.struct(F.col("dst").alias("name"), F.lit(1).alias("i")),
-                F.struct(F.col("src").alias("name"), F.lit(0).alias("i")),
+                F.struct(F.col("src").alias("name"), F.lit(out).alias("i")),
             )
         ).alias("e")
     )
@@ -152,33 +155,63 @@ def remove_hubs(edges: DataFrame, degrees: DataFrame, above: int = 10) -> DataFr
     return edges_avoiding(edges, hubs(degrees, above)).select("src", "dst", "weight")
 
 
-def edges_without_hubs(
-    obs: DataFrame, above: int = 10, entity: str = "entityId", link: str = "linkId", chunk: int = PAIR_CHUNK
-) -> DataFrame:
-    """The co-occurrence edges of ``obs`` with neither end a hub, without building all pairs.
-
-    Equal to ``remove_hubs(cooccurrence_edges(obs), in_degrees(...), above)``.
-    The member of a link at position ``p`` in name order has at least ``p - 1``
-    smaller neighbours, so every entity outside the first ``above + 1`` members
-    (the head) of one of its links is a hub. An entity that is in the head of
-    all its links finds all its smaller neighbours in those heads, so pairs
-    within heads give its exact in-degree; and two such entities meet in the
-    heads of every link they share, so the same pairs give the exact weights.
-    At most ``(above + 1) * above / 2`` pairs are built per link, however large
-    the link; the heads are cut with a per-group limit before the shuffle.
+def _checked(direction: str) -> str:
+    if direction not in ("in", "both"):
+        raise ValueError(f"direction is 'in' or 'both', not {direction!r}")
+    return direction
+
+
+def non_hub_pairs(
+    obs: DataFrame,
+    above: int = 10,
+    entity: str = "entityId",
+    link: str = "linkId",
+    chunk: int = PAIR_CHUNK,
+    direction: str = "in",
+) -> tuple[DataFrame, DataFrame]:
+    """(g, a, b) pairs that decide who is a hub, and the names of all entities that are none.
+
+    Only a head of each link has to be paired, as its other members are hubs
+    for certain. Counting smaller neighbours (``in``), the member at position
+    ``p`` in name order has at least ``p - 1``, so the head is the first
+    ``above + 1`` members. Counting all neighbours (``both``), every member of
+    a link with more than ``above + 1`` members is a hub, so such a link has no
+    head and others are all head. An entity in the head of all its links finds
+    all its neighbours of that kind in those heads, and two such entities meet
+    in every link they share, so the pairs give exact degrees and weights. At
+    most ``(above + 1) * above / 2`` pairs are built per link, however large.
     """
     members = obs.select(F.col(link).alias("g"), F.col(entity).alias("m")).where(F.col("m").isNotNull()).distinct()
-    head = top_k_per_group(members, ["g"], [F.col("m").asc()], above + 1, name="_pos").select("g", "m")
+    if _checked(direction) == "in":
+        head = top_k_per_group(members, ["g"], [F.col("m").asc()], above + 1, name="_pos").select("g", "m")
+    else:
+        small = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= above + 1)
+        head = members.join(small, "g", "left_semi")
     links = members.groupBy("m").agg(F.count(F.lit(1)).alias("_links"))
     heads = head.groupBy("m").agg(F.count(F.lit(1)).alias("_heads"))
     in_all_heads = links.join(heads, "m").where(F.col("_links") == F.col("_heads")).select("m")
     pairs = pairs_within_groups(head, "g", "m", chunk)
-    smaller = pairs.select("a", "b").distinct().groupBy(F.col("b").alias("m")).agg(F.count(F.lit(1)).alias("_in"))
-    keep = (
-        in_all_heads.join(smaller, "m", "left")
-        .where(F.coalesce(F.col("_in"), F.lit(0)) <= above)
-        .select(F.col("m").alias("name"))
-    )
+    counted = F.array("b") if direction == "in" else F.array("a", "b")
+    near = pairs.select("a", "b").distinct().select(F.explode(counted).alias("m"))
+    degrees = near.groupBy("m").agg(F.count(F.lit(1)).alias("_n"))
+    keep = in_all_heads.join(degrees, "m", "left").where(F.coalesce(F.col("_n"), F.lit(0)) <= above)
+    return pairs, keep.select(F.col("m").alias("name"))
+
+
+def edges_without_hubs(
+    obs: DataFrame,
+    above: int = 10,
+    entity: str = "entityId",
+    link: str = "linkId",
+    chunk: int = PAIR_CHUNK,
+    direction: str = "in",
+) -> DataFrame:
+    """The co-occurrence edges of ``obs`` with neither end a hub, without building all pairs.
+
+    Equal to ``edges_avoiding(edges, hubs(in_degrees(edges, direction), above))``
+    for ``edges = cooccurrence_edges(obs)``.
+    """
+    pairs, keep = non_hub_pairs(obs, above, entity, link, chunk, direction)
     kept = pairs.join(keep.withColumnRenamed("name", "a"), "a", "left_semi").join(
         keep.withColumnRenamed("name", "b"), "b", "left_semi"
     )

@@ -119,10 +119,44 @@ def scores_by_key_prefix(scores: DataFrame, log_probs: DataFrame) -> DataFrame:
     return s.join(p, "prefix").select("prefix", "key", "score", "pair_key", "bigram", "cp")
 
 
-def scores_with_sequences(scores: DataFrame, seqs: DataFrame) -> DataFrame:
-    """Scored keys next to each of their stored token arrays, lowest score first."""
+def scores_with_sequences(scores: DataFrame, seqs: DataFrame, evidence: DataFrame | None = None) -> DataFrame:
+    """Scored keys next to each of their stored token arrays, lowest score first.
+
+    With ``evidence`` (see :func:`session_evidence`) the pairs behind each
+    score stand next to them.
+    """
     joined = scores.join(seqs.select("key", "token"), "key")
-    return joined.select("key", "score", "token").orderBy(*score_order())
+    columns = ["key", "score", "token"]
+    if evidence is not None:
+        joined, columns = joined.join(evidence.select("key", "evidence"), "key"), [*columns, "evidence"]
+    return joined.select(*columns).orderBy(*score_order())
+
+
+def separation(positives: DataFrame, negatives: DataFrame) -> DataFrame:
+    """n_keys, mean_real, mean_reversed, auc of two score tables, scores rounded to 9 decimals.
+
+    The area under the curve comes from the ranks of all scores together, equal
+    ones sharing their mean rank, so no two scores are ever paired.
+    """
+    rounded = lambda df, real: df.select("key", F.round("score", 9).alias("score"), F.lit(real).alias("real"))
+    both = rounded(positives, 1).unionByName(rounded(negatives, 0))
+    ranked = number_rows(both, [F.col("score"), F.col("real"), F.col("key")], name="rank")
+    per_score = ranked.groupBy("score").agg(
+        F.avg("rank").alias("rank"), F.sum("real").alias("n"), F.count(F.lit(1)).alias("all")
+    )
+    total = per_score.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_keys"),
+        F.sum(F.col("n") * F.col("score")).alias("real"),
+        F.sum((F.col("all") - F.col("n")) * F.col("score")).alias("reversed"),
+        F.sum(F.col("n") * F.col("rank")).alias("ranks"),
+    )
+    n = F.nullif(F.col("n_keys"), F.lit(0)).cast("double")
+    return total.select(
+        "n_keys",
+        (F.col("real") / n).alias("mean_real"),
+        (F.col("reversed") / n).alias("mean_reversed"),
+        ((F.col("ranks") - n * (n + 1) / 2) / (n * n)).alias("auc"),
+    )
 
 
 def collapse_repeats(seqs: DataFrame) -> DataFrame:

@@ -117,6 +117,33 @@ def attach_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attached(spark, tables_dir).select(*lg.FIELDS, "label")
 
 
+def place_new_orgs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orgs first seen in the test logins, with the baseline community most of their browsers and IPs belong to.
+
+    Each distinct feature that is a baseline vertex casts one vote; ties go to
+    the smallest label.
+    """
+    labels = propagate(baseline_features(spark, tables_dir))
+    logins = test_logins(spark, tables_dir)
+    known = cm.org_communities(labels).select(F.col("entity").alias("orgId"))
+    new = logins.where(F.col("orgId").isNotNull()).select("orgId").distinct().join(known, "orgId", "left_anti")
+    features = cm.entity_features(logins).select(
+        F.col("entity").alias("orgId"), cm.vertex_key(F.col("feature_type"), F.col("feature")).alias("id")
+    )
+    votes = (
+        features.distinct().join(new, "orgId", "left_semi").join(labels.select("id", "label"), "id", "left")
+        .groupBy("orgId", "label").agg(F.count(F.lit(1)).alias("n"))
+    )
+    voted = F.when(F.col("label").isNotNull(), F.struct((-F.col("n")).alias("n"), "label"))
+    best = votes.groupBy("orgId").agg(F.sum("n").alias("n_features"), F.min(voted).alias("best"))
+    return new.join(best, "orgId", "left").select(
+        "orgId",
+        F.coalesce("n_features", F.lit(0)).alias("n_features"),
+        F.col("best.label").alias("label"),
+        F.coalesce(-F.col("best.n"), F.lit(0)).alias("votes"),
+    )
+
+
 def browser_org_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old rule: distinct orgs per browser among attached test logins."""
     return cm.browser_org_alerts(attached(spark, tables_dir))

@@ -86,20 +86,24 @@ def graph_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.triplets(edges, g.in_degrees(edges))
 
 
-def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-degree of every co-occurrence vertex (its neighbours with smaller names)."""
-    return g.in_degrees(cooccurrence(spark, tables_dir))
+def link_in_degrees(spark: SparkSession, tables_dir: str, direction: str = "in") -> DataFrame:
+    """In-degree of every co-occurrence vertex: its neighbours with smaller names, or all with ``both``."""
+    return g.in_degrees(cooccurrence(spark, tables_dir), direction)
 
 
-def hub_subgraph(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
+def hub_subgraph(
+    spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE, direction: str = "in"
+) -> DataFrame:
     """Hub vertices (in-degree above ``above``) and the edges among them."""
     edges = save_table(cooccurrence(spark, tables_dir), "pairs")
-    return g.hub_subgraph(edges, g.in_degrees(edges), above)
+    return g.hub_subgraph(edges, g.in_degrees(edges, direction), above)
 
 
-def remove_hubs(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
+def remove_hubs(
+    spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE, direction: str = "in"
+) -> DataFrame:
     """Co-occurrence edges touching no hub, built from each link's first members only."""
-    return g.edges_without_hubs(baseline_obs(spark, tables_dir), above)
+    return g.edges_without_hubs(baseline_obs(spark, tables_dir), above, direction=direction)
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +182,66 @@ def detect_resolved_link_growth(
     return degree_growth_alerts(tagged, threshold)
 
 
+def link_growth_by_channel(spark: SparkSession, tables_dir: str, threshold: int = GROWTH_THRESHOLD) -> DataFrame:
+    """Links gaining at least ``threshold`` distinct entities within one client channel on the test day."""
+    lines = ll.read_lines(spark, tables_dir, list(ll.BASELINE_FILES + ll.TEST_FILES))
+    rows = ll.read_by_header(lines, ll.header_line(spark, tables_dir), ("linkId", "channel", "entityId"))
+    named = rows.where("linkId <> '' and channel <> '' and entityId <> ''")
+    tagged = ll.with_role(named, ll.BASELINE_FILES, ll.TEST_FILES)
+    grown = degree_growth_alerts(tagged, threshold, group=["channel"])
+    return grown.select("linkId", "channel", "deg_baseline", "deg_combined", "delta")
+
+
+def explain_link_growth(spark: SparkSession, tables_dir: str, threshold: int = GROWTH_THRESHOLD) -> DataFrame:
+    """The new entities behind each growth alert, and what the baseline knew of them.
+
+    ``known_group`` tells whether the entity belongs to the group of an entity
+    that the link had in the baseline.
+    """
+    obs = ll.with_role(observations(spark, tables_dir, ll.BASELINE_FILES + ll.TEST_FILES), ll.BASELINE_FILES, ll.TEST_FILES)
+    pairs = save_table(
+        obs.groupBy("linkId", "entityId").agg(
+            F.max("in_baseline").alias("in_baseline"), F.count_if(~F.col("in_baseline")).alias("test_lines")
+        ),
+        "link-pairs",
+    )
+    flagged = degree_growth_alerts(pairs, threshold).select("linkId")
+    new = pairs.where("not in_baseline").join(flagged, "linkId", "left_semi").select("linkId", "entityId", "test_lines")
+    old = pairs.where("in_baseline").select("linkId", "entityId")
+    known = old.groupBy("entityId").agg(F.count(F.lit(1)).alias("baseline_links"))
+    group = save_table(cc.resolve_entities(old).select(F.col("entity").alias("entityId"), "representative"), "entity-groups")
+    groups_of_link = old.join(group, "entityId").select("linkId", "representative", F.lit(True).alias("known_group")).distinct()
+    found = new.join(known, "entityId", "left").join(group, "entityId", "left").join(groups_of_link, ["linkId", "representative"], "left")
+    return found.select(
+        "linkId",
+        "entityId",
+        "test_lines",
+        F.coalesce("baseline_links", F.lit(0)).cast("long").alias("baseline_links"),
+        F.coalesce("known_group", F.lit(False)).alias("known_group"),
+    )
+
+
+def hub_removal_effect(spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE) -> DataFrame:
+    """How far each group of linked entities falls apart without the entities that have over ``above`` neighbours."""
+    obs = save_table(baseline_obs(spark, tables_dir).select("linkId", "entityId").distinct(), "baseline-pairs")
+    groups = cc.resolve_entities(obs)
+    _, others = g.non_hub_pairs(obs, above, direction="both")
+    parts = cc.connected_components(g.edges_without_hubs(obs, above, direction="both"))
+    named = (
+        groups.join(others.select(F.col("name").alias("entity"), F.lit(True).alias("stays")), "entity", "left")
+        .join(parts.withColumnRenamed("vertex", "entity"), "entity", "left")
+        .select("representative", F.when(F.col("stays"), F.coalesce("component", "entity")).alias("part"))
+    )
+    sizes = named.groupBy("representative", "part").agg(F.count(F.lit(1)).alias("n"))
+    in_part = F.when(F.col("part").isNotNull(), F.col("n"))
+    return sizes.groupBy("representative").agg(
+        F.sum("n").alias("n_entities"),
+        F.coalesce(F.sum(F.when(F.col("part").isNull(), F.col("n"))), F.lit(0)).alias("n_hubs"),
+        F.count("part").alias("n_parts"),
+        F.coalesce(F.max(in_part), F.lit(0)).alias("largest_part"),
+    )
+
+
 def inspect_link_hubs(
     spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE, export_path: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,8 @@ the rest are scored. Repeated deliveries of a hit are exact copies sharing a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -97,6 +99,16 @@ def page_hit_session_anomalies(spark: SparkSession, tables_dir: str) -> DataFram
     return seq.rank_sessions(session_scores(spark, tables_dir)).select("key", "score", "rank")
 
 
+def session_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each later session with its rank, score and pages, and the probability of every transition."""
+    s = save_table(sessions(spark, tables_dir), "page-sessions")
+    model = seq.fit_transition_model(s.where(F.col("dataset") == "training"))
+    log_probs = save_table(seq.transition_log_probs(s.where(F.col("dataset") == "testing"), model), "session-pairs")
+    ranked = seq.rank_sessions(seq.score_sessions(log_probs))
+    report = ranked.join(s.select("key", "token"), "key").join(seq.session_evidence(log_probs), "key")
+    return report.select("rank", "key", "score", "token", "evidence")
+
+
 def org_session_anomaly_top(spark: SparkSession, tables_dir: str, k: int = TOP_PER_ORG) -> DataFrame:
     """Each tenant's ``k`` most anomalous later sessions."""
     orgs = ps.first_hit_org(hits(spark, tables_dir)).withColumnRenamed("session_key", "key")
@@ -154,6 +166,30 @@ def flag_badly_fitted(vectors: DataFrame, seed: int = SEED, quantile: float = OU
     return flagged.select(F.col("vec_key").alias("session_key"), "rms", F.lit(threshold).alias("threshold")), result
 
 
+def tune_autoencoder(
+    spark: SparkSession, tables_dir: str, rates: Sequence[float] = (0.1, 0.01, 0.001), seed: int = SEED, out: str | None = None
+) -> DataFrame:
+    """Loss, test error and in-bag error of the autoencoder trained at several learning rates."""
+    vectors = scaled_session_vectors(spark, tables_dir).withColumnRenamed("session_key", "vec_key")
+    train, test = (vectors.where(F.col("dataset") == d) for d in ("baseline", "test"))
+    n_test, n_train = test.count(), train.count()
+    sample = save_table(ae.seeded_sample(train, min(n_test, n_train), seed), "in-bag-sample")
+    rows = []
+    for rate in rates:
+        run = f"{rate}-{ae.EPOCHS}-{min(ae.BATCH, n_train)}"
+        result = ae.fit_autoencoder(train, seed, rate, scaled_init=True, accumulator=0.0)
+        base = f"{out or work_path(spark, 'tuning')}/{run}"
+        spark.createDataFrame(result.curve, "epoch bigint, cost double").write.parquet(f"{base}/cost")
+        errors = []
+        for name, part in (("oob", test), ("ib", sample)):
+            ae.score_vectors(part, result.net, keep=("vec_key",)).write.parquet(f"{base}/{name}")
+            errors.append(spark.read.parquet(f"{base}/{name}").agg(F.avg("rms")).first()[0])
+        rows.append((run, result.curve[0][1], result.curve[-1][1], n_test, errors[0], min(n_test, n_train), errors[1]))
+    return spark.createDataFrame(
+        rows, "run string, first_cost double, final_cost double, n_test bigint, oob_err double, n_in_bag bigint, ib_err double"
+    )
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 HITS_CTE = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logsignal.operators import sequences as seq
 from logsignal.operators.model_store import update_model
-from logsignal.runtime import work_path
+from logsignal.runtime import save_table, work_path
 from logsignal.sources.sinks import read_model, write_model, write_ranked_scores
 from logsignal.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def score_sequence_sessions(
         model_path = work_path(spark, "transition-model")
         write_model(fitted_model(spark, tables_dir), model_path)
     model = read_model(spark, model_path)
-    scores = seq.score_sessions(seq.transition_log_probs(sessions(spark, tables_dir, "testing"), model))
+    scores = save_table(seq.score_sessions(seq.transition_log_probs(sessions(spark, tables_dir, "testing"), model)), "scores")
     write_ranked_scores(scores, scores_path or work_path(spark, "session-scores"))
     return seq.rank_sessions(scores).select("key", "score", "rank")
 
@@ -104,9 +104,19 @@ def scores_by_key_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.scores_by_key_prefix(seq.score_sessions(log_probs), log_probs)
 
 
-def scores_with_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each scored testing key next to its stored token arrays, lowest score first."""
-    return seq.scores_with_sequences(testing_scores(spark, tables_dir), sessions(spark, tables_dir, "testing"))
+def scores_with_sequences(spark: SparkSession, tables_dir: str, evidence: bool = False) -> DataFrame:
+    """Each scored testing key next to its stored token arrays, lowest score first, if asked with its evidence."""
+    log_probs = testing_log_probs(spark, tables_dir)
+    pairs = seq.session_evidence(log_probs) if evidence else None
+    return seq.scores_with_sequences(seq.score_sessions(log_probs), sessions(spark, tables_dir, "testing"), pairs)
+
+
+def evaluate_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the model tells real testing sessions from the same sessions in reverse order."""
+    real = sessions(spark, tables_dir, "testing")
+    model = save_table(fitted_model(spark, tables_dir), "transition-model")
+    score = lambda rows: seq.score_sessions(seq.transition_log_probs(rows, model))
+    return seq.separation(score(real), score(real.withColumn("token", F.reverse("token"))))
 
 
 def collapse_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
