@@ -30,10 +30,10 @@ MARKER = "▁"
 #: Log score of a byte piece, below that of any character's own piece.
 BYTE_SCORE = -20.0
 #: Words a task remembers before it starts afresh, and words searched at a time.
-MEMO = 400_000
+MEMO = 300_000
 WORDS_AT_ONCE = 8192
 TEXTS_AT_ONCE = 256
-WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
+WORD = re.compile(" +[^ ]*")
 
 
 class DoubleArray:
@@ -102,11 +102,11 @@ class Pieces:
         self.spelled = [t.encode() for t in self.texts]
         for byte, k in enumerate(self.byte_ids):
             self.spelled[k] = bytes([byte])
-        self.memo: dict[str, np.ndarray] = {}
+        self.memo: dict[str, bytes] = {}
 
     def search(self, words: list[str]) -> list[np.ndarray]:
-        """Best pieces of each word, by one Viterbi search over all words side by side."""
-        data = [w.encode("utf-8", "replace") for w in words]
+        """Best pieces of each word, its spaces written as markers, by one Viterbi search over all words side by side."""
+        data = [w.replace(" ", MARKER).encode("utf-8", "replace") for w in words]
         sizes = np.array([len(d) for d in data])
         width = int(sizes.max(initial=0))
         text = np.zeros((len(data), width + self.longest), np.int64)
@@ -149,20 +149,20 @@ class Pieces:
         ordered = sorted(words, key=len)
         while ordered:
             block = max(1, min(WORDS_AT_ONCE, (1 << 22) // (4 * len(ordered[-1]) + self.longest)))
-            self.memo.update(zip(ordered[-block:], self.search(ordered[-block:])))
+            self.memo.update(zip(ordered[-block:], (ids.tobytes() for ids in self.search(ordered[-block:]))))
             del ordered[-block:]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            block = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
+            block = [WORD.findall(f" {t}") if t else [] for t in texts[start : start + TEXTS_AT_ONCE]]
             new = set().union(*block).difference(self.memo)
             if len(self.memo) > MEMO:
                 self.memo.clear()
                 new = set().union(*block)
             self.learn(new)
             for words in block:
-                yield np.concatenate([self.memo[w] for w in words]) if words else np.zeros(0, np.int32)
+                yield np.frombuffer(b"".join(map(self.memo.__getitem__, words)), np.int32)
 
     def decode(self, ids) -> str:
         """The text behind piece ids: markers become spaces, the first is dropped."""
@@ -197,16 +197,18 @@ def encode_documents(docs: DataFrame, model_file: str, doc_id: str = "doc_id", t
     on every executor. Null texts have no pieces and count as lossless.
     """
 
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = read_pieces(model_file)
         for batch in batches:
-            ids = list(pieces.encode(batch.tolist()))
-            same = [not t or pieces.decode(i.tolist()) == t for i, t in zip(ids, batch)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": pd.Series(same, dtype=bool)})
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("e"))
-    return rows.select("doc_id", "e.ids", F.size("e.ids").alias("n_pieces"), "e.lossless")
+            for start in range(0, len(batch), TEXTS_AT_ONCE):  # results leave a few at a time
+                rows = batch.iloc[start : start + TEXTS_AT_ONCE]
+                texts = rows["text"].tolist()
+                ids = list(pieces.encode(texts))
+                same = [not t or pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array, "ids": ids, "n_pieces": list(map(len, ids)), "lossless": same})
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInPandas(encode, "doc_id long, ids array<int>, n_pieces int, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
