@@ -184,3 +184,12 @@ def test_approx_counts_bounds(spark, sf001):
         if n <= 10:
             assert approx[k] == n
         assert abs(approx[k] - n) <= 0.2 * n
+
+
+def test_long_quoted_field_is_read_whole(spark):
+    long = "x," * 50_000
+    header = "linkId,eventTime,channel,entityId"
+    lines = spark.createDataFrame([(1, "f", f'l1,t,"{long}",e1')], "line_id long, file_name string, line string")
+    row = ll.read_by_header(lines, header, ("linkId", "channel", "entityId")).first()
+    assert (row["linkId"], row["channel"], row["entityId"]) == ("l1", long, "e1")
+    assert ll.validate_lines(lines, header).first()["status"] == "shifted"
