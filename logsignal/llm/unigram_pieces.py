@@ -30,7 +30,7 @@ MARKER = "▁"
 #: Log score of a byte piece, below that of any character's own piece.
 BYTE_SCORE = -20.0
 #: Words a task remembers before it starts afresh, and words searched at a time.
-MEMO = 300_000
+MEMO = 1_000_000
 WORDS_AT_ONCE = 8192
 TEXTS_AT_ONCE = 256
 WORD = re.compile(" +[^ ]*")
