@@ -7,9 +7,10 @@ contains one of its segments unchanged, at nearly the same place. Segments are
 indexed by length, number and content; every line looks up the few substrings
 that could be a segment of a line of its own length or slightly shorter.
 
-Candidates are verified by a banded, bit-parallel edit distance. Only diagonals
-within the threshold matter, so each number of edits used so far is one small
-bit set of reachable diagonals, and a character moves all of them at once.
+Candidates must also share nearly all parts of a finer division, which settles
+most of those that differ in more places. The others are verified by a banded, bit-parallel edit distance. Only diagonals
+within the threshold matter, so the reachable ones for each number of edits are
+a few bits of one number, and a character moves all of them at once.
 
 All steps are built-in column functions. Lines are counted once however often
 they occur, and texts are shuffled only to find the distinct ones.
@@ -26,6 +27,8 @@ from logsignal.operators.components import connected_components
 from logsignal.runtime import save_table
 
 MAX_EDITS = 2
+#: Parts of a candidate line that are looked for in the other before their edit distance is computed.
+PIECES = 8
 #: Shorter lines are compared exactly: a few edits could turn them into any other.
 LEAST_CHARS = 20
 #: Candidate lines up to which their ids are broadcast to fetch the texts; beyond it they are joined.
@@ -36,7 +39,7 @@ def occurrences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """doc_id, pos (from 0), line for every line that is not blank, without white space around it."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("pos", "line"))
-    return rows.select("doc_id", "pos", F.trim(F.regexp_replace("line", r"^[\t\r]+|[\t\r]+$", "")).alias("line")).where("line != ''")
+    return rows.select("doc_id", "pos", F.trim("line", F.lit(" \t\r")).alias("line")).where("line != ''")
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -76,34 +79,70 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def shares_pieces(a: Column, b: Column, edits: int) -> Column:
+    """Whether ``b`` has nearly all of PIECES equal parts of ``a`` about where they stand in ``a``.
+
+    An edit changes one part and moves the later ones by one place, so strings
+    within the threshold always pass. Most others are told apart here, without
+    going through their characters.
+    """
+    size = F.floor(F.char_length(a) / PIECES).cast("int")
+    found = []
+    for k in range(PIECES):
+        start = size * k + 1
+        around = F.substring(b, F.greatest(start - edits, F.lit(1)), size + 2 * edits)
+        found.append(F.contains(around, F.substring(a, start, size)).cast("int"))
+    return reduce(lambda x, y: x + y, found) >= PIECES - edits
+
+
+def common_prefix(a: Column, b: Column) -> Column:
+    """Number of characters two strings begin alike with, by binary search."""
+    shorter = F.least(F.char_length(a), F.char_length(b))
+    steps = F.array(*[F.lit(1 << k) for k in range(26, -1, -1)])
+
+    def longer(n: Column, step: Column) -> Column:
+        same = F.substring(a, n + 1, step) == F.substring(b, n + 1, step)
+        return F.when((n + step <= shorter) & same, n + step).otherwise(n)
+
+    return F.aggregate(steps, F.lit(0), longer)
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings, neither empty, are at most ``edits`` single-character edits apart.
+    """Whether two strings are at most ``edits`` single-character edits apart.
 
-    Bit ``d`` of ``reached[e]`` says that with ``e`` edits some beginning of
-    ``b`` was turned into the beginning of ``a`` that is ``d - edits`` longer.
+    The common beginning is skipped. Then bit ``d`` of field ``e`` of one number
+    says that with ``e`` edits the beginning of ``b`` read so far was turned
+    into the beginning of ``a`` that is ``d - edits`` characters longer. A
+    character of ``b`` moves all bits at once; no bit left means too many edits,
+    and the rest is skipped.
     """
-    width = 2 * edits + 1
-    chars_a, chars_b = F.split(a, ""), F.split(b, "")
-    full = (1 << width) - 1
+    width, rest = 2 * edits + 1, 1 << 30
+    stride = width + 1  # a spare bit catches what leaves a field
+    fields = [1 << e * stride for e in range(edits + 1)]
+    inside = F.lit(sum(((1 << width) - 1) * f for f in fields)).cast("long")
+    begin = common_prefix(a, b) + 1
+    chars_a, chars_b = (F.split(F.substring(x, begin, F.lit(rest)), "") for x in (a, b))
+
+    def move(reached: Column, same: Column) -> Column:
+        spent = F.shiftleft(reached, stride)  # one edit more: swapped, or left out of b
+        now = reached.bitwiseAND(same).bitwiseOR(spent).bitwiseOR(F.shiftright(spent, 1)).bitwiseAND(inside)
+        left_out = [F.shiftleft(now, k * (stride + 1)).bitwiseAND(inside) for k in range(1, edits + 1)]  # of a
+        return reduce(lambda x, y: x.bitwiseOR(y), left_out, now)
 
     def step(reached: Column, j: Column) -> Column:
         c = F.get(chars_b, j)
-        same = [F.when(F.get(chars_a, j + (d - edits)) == c, 1 << d).otherwise(0) for d in range(width)]
-        equal = reduce(lambda x, y: x.bitwiseOR(y), same)
-        moved: list[Column] = []
-        for e in range(edits + 1):
-            now = reached[e].bitwiseAND(equal)
-            if e:
-                before = reached[e - 1]
-                now = now.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(moved[e - 1], 1))
-            moved.append(now.bitwiseAND(F.lit(full)))
-        return F.array(*moved)
-
-    start = F.array(*[F.lit(((1 << (e + 1)) - 1) << edits & full) for e in range(edits + 1)])
-    ends = F.aggregate(F.sequence(F.lit(0), F.char_length(b) - 1), start, step)
+        same = [F.when(F.get(chars_a, j + (d - edits)) == c, sum(f << d for f in fields)).otherwise(0) for d in range(width)]
+        bits = reduce(lambda x, y: x + y, same).cast("long")
+        named = F.transform(F.array(F.struct(reached.alias("r"), bits.alias("s"))), lambda x: move(x["r"], x["s"]))
+        return F.when(reached == 0, reached).otherwise(named[0])
+
+    length = F.char_length(b) - begin + 1
+    places = F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array().cast("array<int>"))
+    start = F.lit(sum((((1 << (e + 1)) - 1) << edits & (1 << width) - 1) * f for e, f in enumerate(fields))).cast("long")
     difference = F.char_length(a) - F.char_length(b)
-    whole = F.get(F.array(*[F.lit(1 << d) for d in range(width)]), difference + edits)
-    return F.coalesce(ends[edits].bitwiseAND(whole) != 0, F.lit(False))
+    whole = F.get(F.array(*[F.lit(fields[-1] << d).cast("long") for d in range(width)]), difference + edits)
+    reached = F.aggregate(places, start, step)
+    return (F.abs(difference) <= edits) & F.coalesce(reached.bitwiseAND(whole) != 0, F.lit(False))
 
 
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -119,7 +158,8 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     texts = save_table(lines.join(wanted, "id", "left_semi").select("id", "line"), "candidate-texts")
     of = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"))
     checked = pairs.join(of("a"), "a").join(of("b"), "b")
-    return checked.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    a, b = F.col("line_a"), F.col("line_b")
+    return checked.where(shares_pieces(a, b, edits)).where(within_edits(a, b, edits)).select("a", "b")
 
 
 def repeated_lines(
