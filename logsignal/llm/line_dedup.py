@@ -7,8 +7,8 @@ contains one of its segments unchanged, at nearly the same place. Segments are
 indexed by length, number and content; every line looks up the few substrings
 that could be a segment of a line of its own length or slightly shorter.
 
-Candidates must also share nearly all parts of a finer division, which settles
-most of those that differ in more places. The others are verified by a banded, bit-parallel edit distance. Only diagonals
+Candidates must also have nearly equal letter counts and share nearly all parts
+of a finer division, which settles most of those that differ in more places. The others are verified by a banded, bit-parallel edit distance. Only diagonals
 within the threshold matter, so the reachable ones for each number of edits are
 a few bits of one number, and a character moves all of them at once.
 
@@ -27,6 +27,8 @@ from logsignal.operators.components import connected_components
 from logsignal.runtime import save_table
 
 MAX_EDITS = 2
+#: Letters whose counts rule out most candidates before their texts are compared.
+LETTERS = "etaonirshdlucmpg"
 #: Parts of a candidate line that are looked for in the other before their edit distance is computed.
 PIECES = 8
 #: Shorter lines are compared exactly: a few edits could turn them into any other.
@@ -95,6 +97,16 @@ def shares_pieces(a: Column, b: Column, edits: int) -> Column:
     return reduce(lambda x, y: x + y, found) >= PIECES - edits
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of LETTERS occurs in a line."""
+    return F.array(*[F.char_length(line) - F.char_length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS])
+
+
+def counts_allow(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines' letter counts leave at most ``edits`` edits possible; an edit changes two counts at most."""
+    return reduce(lambda x, y: x + y, [F.abs(a[k] - b[k]) for k in range(len(LETTERS))]) <= 2 * edits
+
+
 def common_prefix(a: Column, b: Column) -> Column:
     """Number of characters two strings begin alike with, by binary search."""
     shorter = F.least(F.char_length(a), F.char_length(b))
@@ -120,8 +132,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     stride = width + 1  # a spare bit catches what leaves a field
     fields = [1 << e * stride for e in range(edits + 1)]
     inside = F.lit(sum(((1 << width) - 1) * f for f in fields)).cast("long")
-    begin = common_prefix(a, b) + 1
-    chars_a, chars_b = (F.split(F.substring(x, begin, F.lit(rest)), "") for x in (a, b))
+
+    def characters(skipped: Column) -> Column:
+        left = lambda x: F.split(F.substring(x, skipped + 1, F.lit(rest)), "")
+        n = F.char_length(b) - skipped
+        places = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.struct(left(a).alias("a"), left(b).alias("b"), places.alias("places"))
 
     def move(reached: Column, same: Column) -> Column:
         spent = F.shiftleft(reached, stride)  # one edit more: swapped, or left out of b
@@ -129,19 +145,19 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         left_out = [F.shiftleft(now, k * (stride + 1)).bitwiseAND(inside) for k in range(1, edits + 1)]  # of a
         return reduce(lambda x, y: x.bitwiseOR(y), left_out, now)
 
-    def step(reached: Column, j: Column) -> Column:
-        c = F.get(chars_b, j)
-        same = [F.when(F.get(chars_a, j + (d - edits)) == c, sum(f << d for f in fields)).otherwise(0) for d in range(width)]
+    def step(chars: Column, reached: Column, j: Column) -> Column:
+        c = F.get(chars["b"], j)
+        same = [F.when(F.get(chars["a"], j + (d - edits)) == c, sum(f << d for f in fields)).otherwise(0) for d in range(width)]
         bits = reduce(lambda x, y: x + y, same).cast("long")
         named = F.transform(F.array(F.struct(reached.alias("r"), bits.alias("s"))), lambda x: move(x["r"], x["s"]))
         return F.when(reached == 0, reached).otherwise(named[0])
 
-    length = F.char_length(b) - begin + 1
-    places = F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array().cast("array<int>"))
     start = F.lit(sum((((1 << (e + 1)) - 1) << edits & (1 << width) - 1) * f for e, f in enumerate(fields))).cast("long")
     difference = F.char_length(a) - F.char_length(b)
     whole = F.get(F.array(*[F.lit(fields[-1] << d).cast("long") for d in range(width)]), difference + edits)
-    reached = F.aggregate(places, start, step)
+    # Arrays of one element name a value, so that it is computed once and not at every use.
+    split = F.transform(F.array(common_prefix(a, b)), characters)
+    reached = F.transform(split, lambda c: F.aggregate(c["places"], start, lambda r, j: step(c, r, j)))[0]
     return (F.abs(difference) <= edits) & F.coalesce(reached.bitwiseAND(whole) != 0, F.lit(False))
 
 
@@ -155,9 +171,15 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     pairs = save_table(met.select("a", "b").distinct(), "similar-line-candidates")
     ids = save_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = save_table(lines.join(wanted, "id", "left_semi").select("id", "line"), "candidate-texts")
+    texts = save_table(
+        lines.join(wanted, "id", "left_semi").select("id", "line", letter_counts(F.col("line")).alias("counts")), "candidate-texts"
+    )
+    # Numbers settle most pairs, so texts are only joined to the few that are left.
+    counts = lambda side: texts.select(F.col("id").alias(side), F.col("counts").alias(f"counts_{side}"))
+    possible = pairs.join(counts("a"), "a").join(counts("b"), "b").where(counts_allow(F.col("counts_a"), F.col("counts_b"), edits))
+    near = save_table(possible.select("a", "b"), "possible-pairs")
     of = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"))
-    checked = pairs.join(of("a"), "a").join(of("b"), "b")
+    checked = near.join(of("a"), "a").join(of("b"), "b")
     a, b = F.col("line_a"), F.col("line_b")
     return checked.where(shares_pieces(a, b, edits)).where(within_edits(a, b, edits)).select("a", "b")
 

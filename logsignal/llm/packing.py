@@ -33,7 +33,7 @@ from logsignal.runtime import save_table
 
 CAPACITY = 4096
 #: Chunks a task remembers before it starts afresh.
-MEMO = 600_000
+MEMO = 400_000
 #: Words joined into one call of the tokenizer.
 WORDS_AT_ONCE = 2000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -30,7 +30,7 @@ from logsignal.runtime import save_table
 STATISTICS = (
     "words", "word_length", "word_length_spread", "letters", "upper", "digits", "symbols", "shouted",
     "repeated_next", "distinct", "bars", "symbol_ends",
-)
+)
 
 #: Shares of the pooled covariance and of the average variance in each class's matrix.
 POOLED, SPHERICAL = 0.1, 0.01

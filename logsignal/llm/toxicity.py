@@ -39,7 +39,7 @@ from logsignal.runtime import save_table
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
-}
+}
 SEPARATORS = " .-_*~,"
 #: Log costs of the channel: a swapped letter, a dropped separator, a shortened run, a symbol read as a gap.
 SWAP, DROP, SHORTEN, GAP = log(0.2), log(0.3), log(0.3), log(0.05)
@@ -54,7 +54,7 @@ LEAST_RATIO = 60.0
 #: Hashes by which copies among the labelled documents are recognised.
 SKETCH_HASHES = 8
 #: Words and trigram scores a task remembers before it starts afresh.
-MEMO = 400_000
+MEMO = 200_000
 #: Characters counted at a time, which bounds the memory of very long texts.
 COUNT_BLOCK = 1 << 20
 
