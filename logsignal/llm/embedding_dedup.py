@@ -1,18 +1,16 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by exact comparison in blocks.
 
-Each pass draws random hyperplanes and gives every vector a key of one bit per
-plane, the side it lies on. Sorted by label and key, similar vectors stand close
-to each other, so each vector is compared only with the few before it. A pair
-missed in one pass, because an early bit differs, is found in another; the
-verified pairs of all passes together form the components.
+Vectors are sorted by length, label and their place along one direction, and the
+sorted rows are cut into slices of bounded size. Linked vectors of length 1 are
+close to each other, so their places are as well: a slice is compared with
+itself and with the slices of the same label that lie within that reach. No
+linked pair is missed, however tightly the vectors of a label are packed.
 
-Within a component every link is then counted exactly: its members are compared
-in square blocks of bounded size, of which only the counts leave a task. So a
-large group of near copies costs neither pairs nor memory, however many more
-neighbours its vectors have than a window holds.
+Every two slices meet in a task of their own as one matrix product. Only a count
+and one link towards a common member leave it per vector, never the pairs, so a
+large group of near copies costs no more memory than any other.
 
-All passes run as one sort of the replicated vectors. Each vector gives at most
-one edge per pass, to a neighbour it is linked with.
+The number of comparisons grows with the square of a label's vectors.
 """
 
 from __future__ import annotations
@@ -25,15 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.operators.components import connected_components
+from logsignal.operators.ranking import number_rows
 from logsignal.runtime import save_table, shuffle_partitions
 
 SEED = 17
-PASSES = 16
-KEY_BITS = 48
-#: Earlier vectors that each vector is compared with in a pass.
-WINDOW = 48
-#: Side of the blocks in which a component's links are counted.
-BLOCK = 1024
+#: Vectors of a slice at most, and at least where there are so many.
+BLOCK, LEAST_BLOCK = 8192, 256
+#: Rows of a matrix product computed at a time.
+STRIP = 1024
 
 
 def unit(vectors) -> np.ndarray:
@@ -51,90 +48,84 @@ def comparable(vectors: DataFrame, vec_id: str, embedding: str, label: str) -> D
     return rows.where(usable & F.col("vec_id").isNotNull()).withColumn("dim", F.size("v"))
 
 
-def _keys(passes: int, bits: int):
-    """UDF: one key per pass for each vector."""
-
-    @F.pandas_udf("array<long>")
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            out = [None] * len(batch)
-            dims = batch.map(len).to_numpy()
-            for dim in np.unique(dims):
-                if dim not in planes:
-                    planes[dim] = np.random.default_rng([SEED, dim]).standard_normal((dim, passes * bits))
-                at = np.flatnonzero(dims == dim)
-                sides = (unit(batch.iloc[at]) @ planes[dim] > 0).reshape(len(at), passes, bits)
-                for row, key in zip(at, sides @ (1 << np.arange(bits - 1, -1, -1, dtype=np.int64))):
-                    out[row] = key
-            yield pd.Series(out, dtype=object)
-
-    return keys
-
-
-def window_links(sorted_rows: Iterator[pd.DataFrame], least: float, window: int) -> Iterator[pd.DataFrame]:
-    """a, b: for each vector the nearest earlier one in its window that it is linked with."""
-    kept = None
-    for batch in sorted_rows:
-        batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-        fresh = 0 if kept is None else len(kept)
-        kept = batch.tail(window)
-        for _, run in batch.groupby(["pass", "dim"], sort=False):
-            x, ids, labels = unit(run["v"]), run["vec_id"].to_numpy(), run["label"].to_numpy()
-            open_rows = run.index.to_numpy() >= fresh
-            for step in range(1, min(window, len(run) - 1) + 1):
-                linked = open_rows[step:] & (labels[step:] == labels[:-step])
-                at = np.flatnonzero(linked)
-                at = at[np.einsum("ij,ij->i", x[at + step], x[at]) >= least]
-                open_rows[at + step] = False
-                yield pd.DataFrame({"a": ids[at + step], "b": ids[at]})
-
-
-def _count_links(least: float):
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["side"] == 0], rows[rows["side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({"vec_id": [], "n": []})
-        near = unit(left["v"]) @ unit(right["v"]).T >= least
-        near &= left["component"].to_numpy()[:, None] == right["component"].to_numpy()
-        near &= left["vec_id"].to_numpy()[:, None] != right["vec_id"].to_numpy()
-        return pd.DataFrame({"vec_id": left["vec_id"].to_numpy(), "n": near.sum(axis=1)})
-
-    return count
-
-
-def link_counts(members: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
-    """vec_id, n_links: exact number of links of each member (vec_id, v, component) inside its component.
-
-    Components are cut into parts of about ``block`` members. Small ones share
-    a cell; a large one fills a cell for each ordered pair of its parts.
+def _place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Place of each vector, scaled to length 1, along a direction that all vectors of its length share."""
+    for batch in batches:
+        out, dims = np.empty(len(batch)), batch.map(len).to_numpy()
+        for dim in np.unique(dims):
+            at = np.flatnonzero(dims == dim)
+            out[at] = unit(batch.iloc[at]) @ unit([np.random.default_rng([SEED, dim]).standard_normal(dim)])[0]
+        yield pd.Series(out)
+
+
+def _heads(near: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a link matrix that has links, the id of the first row it is connected with."""
+    left, right = left_ids.copy(), right_ids.copy()
+    open_left, open_right = near.any(axis=1), near.any(axis=0)
+    for start in range(len(left)):
+        if not open_left[start]:
+            continue
+        rows = np.array([start])
+        while len(rows):
+            left[rows], open_left[rows] = left_ids[start], False
+            columns = np.flatnonzero(near[rows].any(axis=0) & open_right)
+            right[columns], open_right[columns] = left_ids[start], False
+            rows = np.flatnonzero(near[:, columns].any(axis=1) & open_left)
+    return left, right
+
+
+def _compare(least: float):
+    def links(left: pd.DataFrame, right: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
+        x, ids = unit(left["v"]), left["vec_id"].to_numpy()
+        y, others = (x, ids) if right is None else (unit(right["v"]), right["vec_id"].to_numpy())
+        near = np.concatenate([x[k : k + STRIP] @ y.T >= least for k in range(0, len(x), STRIP)])
+        if right is None:
+            near |= near.T
+            np.fill_diagonal(near, False)
+        heads, other_heads = _heads(near, ids, others)
+        yield pd.DataFrame({"vec_id": ids, "n": near.sum(axis=1), "head": heads})
+        # Within one slice these rows only complete the connections.
+        yield pd.DataFrame({"vec_id": others, "n": near.sum(axis=0) * (right is not None), "head": other_heads})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"vec_id": [], "n": [], "head": []}, dtype="int64")]
+        rows = rows[rows.groupby(["dim", "label"], dropna=False)["vec_id"].transform("size") > 1]
+        for _, run in rows.groupby(["dim", "label"], sort=False, dropna=False):
+            left, right = run[run["side"] == 0], run[run["side"] == 1]
+            found += links(left, None if run["i"].iloc[0] == run["j"].iloc[0] else right)
+        out = pd.concat(found, ignore_index=True)
+        return out[(out["n"] > 0) | (out["vec_id"] != out["head"])]
+
+    return compare
+
+
+def link_counts(vectors: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+    """vec_id, n, head: links of each vector (vec_id, v, label, dim) in each comparison of two slices that has any.
+
+    A vector's ``n`` add up to its number of links, and the pairs of vec_id and
+    ``head`` connect exactly the vectors that links connect.
     """
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    cells = max(1, 2 * total // block)
-    parts = F.ceil(F.col("size") / F.lit(block)).cast("int")
-    placed = members.join(sizes, "component").select(
-        "vec_id",
-        "v",
-        "component",
-        parts.alias("parts"),
-        F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"),
-        F.when(parts > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(cells))).alias("cell"),
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    split = (F.col("parts") > 1).alias("split")
-    left = placed.select("vec_id", "v", "component", "cell", split, F.col("part").alias("i"), other).withColumnRenamed("other", "j")
-    right = placed.select("vec_id", "v", "component", "cell", split, F.col("part").alias("j"), other).withColumnRenamed("other", "i")
-    both = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
-    counted = both.groupBy("cell", "split", "i", "j").applyInPandas(_count_links(least), "vec_id long, n long")
-    return counted.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    size = min(block, max(LEAST_BLOCK, vectors.count() // (2 * shuffle_partitions(vectors.sparkSession))))
+    placed = vectors.withColumn("place", F.pandas_udf(_place, "double")("v"))
+    numbered = number_rows(placed, [F.col(c) for c in ("dim", "label", "place", "vec_id")], "number", start=0)
+    rows = numbered.withColumn("slice", F.floor(F.col("number") / size)).select("vec_id", "v", "label", "dim", "place", "slice")
+    run = rows.groupBy("dim", "label", "slice").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    before = run.select("dim", "label", F.col("slice").alias("i"), "high")
+    after = run.select("dim", "label", F.col("slice").alias("j"), "low")
+    # Unit vectors of this cosine are so far apart; the rest covers rounding.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6
+    pairs = before.join(after, ["dim", "label"]).where((F.col("i") < F.col("j")) & (F.col("low") - F.col("high") <= reach))
+    sides = F.inline(F.array(*[F.struct(F.col(c).alias("slice"), F.lit(k).alias("side")) for k, c in enumerate("ij")]))
+    apart = rows.join(pairs.select("dim", "label", "i", "j", sides), ["dim", "label", "slice"])
+    within = rows.select("*", F.col("slice").alias("i"), F.col("slice").alias("j"), F.lit(0).alias("side"))
+    columns = ["vec_id", "v", "label", "dim", "i", "j", "side"]
+    both = within.select(columns).unionByName(apart.select(columns))
+    return both.groupBy("i", "j").applyInPandas(_compare(least), "vec_id long, n long, head long")
 
 
 def near_duplicates(
     vectors: DataFrame,
     least: float = 0.98,
-    passes: int = PASSES,
-    window: int = WINDOW,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
     label: str = "label",
@@ -149,15 +140,10 @@ def near_duplicates(
     unique; rows repeated under one id count as one vector.
     """
     usable = save_table(comparable(vectors, vec_id, embedding, label).dropDuplicates(["vec_id"]), "vectors")
-    keyed = usable.select("*", F.posexplode(_keys(passes, KEY_BITS)("v")).alias("pass", "key"))
-    order = ["pass", "dim", "label", "key", "vec_id"]
-    ordered = keyed.repartitionByRange(shuffle_partitions(vectors.sparkSession), *order).sortWithinPartitions(*order)
-    edges = ordered.select("pass", "dim", "label", "vec_id", "v").mapInPandas(
-        lambda rows: window_links(rows, least, window), "a long, b long"
-    )
-    groups = connected_components(edges, "a", "b").select(F.col("vertex").alias("vec_id"), "component")
-    counts = link_counts(usable.join(groups, "vec_id").select("vec_id", "v", "component"), least)
-    found = groups.join(counts, "vec_id", "left").select(F.col("vec_id").alias("_id"), "component", "n_links")
+    links = save_table(link_counts(usable, least), "links")
+    groups = connected_components(links, "vec_id", "head").select(F.col("vertex").alias("vec_id"), "component")
+    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    found = groups.join(counts, "vec_id").select(F.col("vec_id").alias("_id"), "component", "n_links")
     ids = vectors.select(F.col(vec_id).alias("vec_id"))
     component = F.coalesce("component", "vec_id")
     return ids.join(found, F.col("vec_id") == F.col("_id"), "left").select(

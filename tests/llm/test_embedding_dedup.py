@@ -29,5 +29,17 @@ def test_groups_match_brute_force(spark, monkeypatch):
         assert got == {k: (n[k], at[k], at[k] == k) for k in at}
 
 
+def test_no_link_is_missed_in_a_tight_label(spark):
+    r = np.random.default_rng(11)
+    x = np.ones(64) / 8 + r.normal(size=(4000, 64)) * 0.022  # typical cosine 0.97
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.985
+    np.fill_diagonal(near, False)
+    vectors = spark.createDataFrame([(k, v.tolist(), 0, "x", 1) for k, v in enumerate(x)], SCHEMA.replace("float", "double"))
+    got = {q["vec_id"]: (q["n_links"], q["component_id"]) for q in embedding_dedup.near_duplicates(vectors, 0.985).collect()}
+    at = components(range(len(x)), [(int(a), int(b)) for a, b in np.argwhere(near) if a < b])
+    assert near.any() and got == {k: (near[k].sum(), at[k]) for k in at}
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
