@@ -1,8 +1,11 @@
 """Texts of licences and of the notices that name them, by SPDX identifier.
 
-The licence texts are those of the SPDX licence list, without copyright lines.
+The short licence texts are those of the SPDX licence list, without copyright
+lines. The long ones lie in the folder ``licenses``, one file for each.
 """
 
+from importlib.resources import files
+
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -44,7 +47,9 @@ Permission is granted to anyone to use this software for any purpose, including
 3. This notice may not be removed or altered from any source distribution.""",
 }
 
-#: Sentences that put a text under a licence.
+LICENSES |= {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("licenses").iterdir() if f.name.endswith(".txt")}
+
+#: Lines that put a text under a licence.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Released under the MIT License.": "MIT",
@@ -56,3 +61,25 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
     "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
 }
+NOTICES |= {f"SPDX-License-Identifier: {name}": name for name in [*LICENSES, *NOTICES.values()]}
+
+
+def _gnu_headers(name: str, version: str, license_id: str) -> dict[str, str]:
+    published = "as published by the Free Software Foundation"
+    return {
+        f"under the terms of the GNU {name} {published}, either version {version} of the License, or (at your option) any later version": f"{license_id}-or-later",
+        f"under the terms of the GNU {name} {published}, version {version} of the License": f"{license_id}-only",
+        f"under the terms of the GNU {name} version {version} {published}": f"{license_id}-only",
+    }
+
+
+#: Beginnings of the standard headers of source files, which may be wrapped anywhere.
+HEADERS = {
+    'Licensed under the Apache License, Version 2.0 (the "License")': "Apache-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    **_gnu_headers("General Public License", "2", "GPL-2.0"),
+    **_gnu_headers("General Public License", "3", "GPL-3.0"),
+    **_gnu_headers("Library General Public License", "2", "LGPL-2.0"),
+    **_gnu_headers("Lesser General Public License", "2.1", "LGPL-2.1"),
+    **_gnu_headers("Lesser General Public License", "3", "LGPL-3.0"),
+}

@@ -122,6 +122,28 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], SCHEMA), license_scan.known_licenses(spark)).collect() == []
 
 
+def test_license_files_and_headers_as_usually_written(spark):
+    apache, gpl = LICENSES["Apache-2.0"], LICENSES["GPL-2.0-only"]
+    texts = {
+        f"MIT License\n\nCopyright (c) 2020 Some Body\n\n{LICENSES['MIT']}": ("MIT", []),
+        f"# The MIT License (MIT)\n\n{LICENSES['MIT']}": ("MIT", []),
+        f"BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\n{LICENSES['BSD-3-Clause']}": ("BSD-3-Clause", []),
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body"): ("Apache-2.0", []),
+        apache.partition("END OF TERMS")[0]: ("Apache-2.0", []),
+        gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"): ("GPL-2.0-only", []),
+        LICENSES["LGPL-2.1-only"]: ("LGPL-2.1-only", []),
+        LICENSES["MPL-2.0"]: ("MPL-2.0", []),
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file': (None, ["Apache-2.0"]),
+        " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 3 of the License, or\n * (at your option) any later version.": (None, ["GPL-3.0-or-later"]),
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": (None, ["MPL-2.0"]),
+        "// SPDX-License-Identifier: MIT\nimport os": (None, ["MIT"]),
+        "MIT License": (None, []),
+    }
+    docs = spark.createDataFrame([(k, text, None, None, None) for k, text in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: (r["license"], r["notices"]) for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 @pytest.fixture(scope="module")
 def pieces_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
