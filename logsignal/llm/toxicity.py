@@ -8,6 +8,10 @@ character trigram model of the corpus and the channel's costs. Tokens made of
 letters only, without a letter three times in a row, have one path and are read
 as they stand.
 
+Two disguises are settled by the lexicon, as letters alone do not tell them from
+ordinary writing: symbols at the end of a token, which may be letters or
+punctuation (``idio+``), and doubled letters (``idiiot``).
+
 Three steps:
 
 1. :func:`count_trigrams` counts letter trigrams over all documents.
@@ -40,6 +44,10 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
+#: What the symbols that also end sentences may stand for at the end of a word.
+ENDINGS = [str.maketrans("$!|+", letters) for letters in ("siit", "silt")]
+#: Symbols at the end of a word that are read as letters at most.
+LONGEST_ENDING = 8
 SEPARATORS = " .-_*~,"
 #: Log costs of the channel: a swapped letter, a dropped separator, a shortened run, a symbol read as a gap.
 SWAP, DROP, SHORTEN, GAP = log(0.2), log(0.3), log(0.3), log(0.05)
@@ -49,6 +57,8 @@ TRAINING_ROWS = 20_000
 #: Entries a model keeps at most, strongest evidence first.
 LEXICON_SIZE = 20_000
 PREFIXES = (3, 4, 5, 6)
+#: Letters of a word's beginning from which it is still looked up with doubled letters shortened.
+LEAST_SHORTENED = 5
 #: Likelihood ratio from which an entry counts as evidence.
 LEAST_RATIO = 60.0
 #: Hashes by which copies among the labelled documents are recognised.
@@ -157,6 +167,17 @@ class Restorer:
             return [token] if not re.search(r"(.)\1\1", token) else self.decode(token).split()
         return self.decode(token).split() if any(c.isalpha() for c in token) else []
 
+    def endings(self, token: str) -> list[str]:
+        """Words a token may be if symbols at its end are letters, each marked with an equals sign."""
+        token = token.lower()
+        core = token.rstrip("\"'([{<)]}>*#-_.,;:!?$%&|+~=/")
+        symbols = re.match(r"[$!|+]*", token[len(core) :])[0]
+        words = self.words(core) if symbols else []
+        if not words:
+            return []
+        symbols = re.sub(r"(.)\1+", r"\1\1", symbols)[:LONGEST_ENDING]
+        return list({f"={words[-1]}{symbols[:n].translate(letters)}" for letters in ENDINGS for n in range(1, len(symbols) + 1)})
+
 
 #: Letters set apart by single spaces, four or more.
 SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
@@ -169,7 +190,12 @@ def restore(text: str, restorer: Restorer) -> str:
 
 
 def entries(word: str) -> list[str]:
-    """Lexicon entries a word can match: itself, and its beginnings marked with a dash."""
+    """Lexicon entries a word can match: itself, and its beginnings marked with a dash.
+
+    A word that is only one way to read a token's ending matches as a whole.
+    """
+    if word.startswith("="):
+        return [word[1:]]
     return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
 
 
@@ -181,18 +207,46 @@ def distinct_words(text: str | None, restorer: Restorer, memo: dict[str, list[st
         if words is None:
             if len(memo) > MEMO:
                 memo.clear()
-            words = memo[token] = restorer.words(token)
+            words = memo[token] = restorer.words(token) + restorer.endings(token)
         found.update(words)
     for run in SPELLED.findall(text or ""):
         found.update(restorer.decode(run.lower()).split())
     return found
 
 
+def letter_runs(word: str) -> tuple[str, list[int]]:
+    """The word with every run of a letter as one letter, and the lengths of the runs."""
+    runs = [m[0] for m in re.finditer(r"(.)\1*", word)]
+    return "".join(r[0] for r in runs), [len(r) for r in runs]
+
+
 @dataclass
 class ToxicityModel:
     trigrams: dict[int, int]
     lexicon: dict[str, float]
     prior: float
+    #: Ordinary words that are a lexicon entry but for a doubled letter.
+    ordinary: frozenset[str] = frozenset()
+
+    def __post_init__(self) -> None:
+        self._shortened: dict[str, list[tuple[list[int], float]]] = {}
+        for entry, weight in self.lexicon.items():
+            letters, runs = letter_runs(entry)
+            if not entry.endswith("-") or len(letters) > LEAST_SHORTENED:
+                self._shortened.setdefault(letters, []).append((runs[: len(letters.rstrip("-"))], weight))
+
+    def without_doubling(self, word: str) -> float:
+        """Evidence of the entries that become the word, or its beginning, if letters are doubled."""
+        letters, runs = letter_runs(word)
+        if len(letters) == len(word):
+            return 0.0
+        starts = [f"{letters[:n]}-" for n in range(LEAST_SHORTENED, max(PREFIXES) + 1) if len(letters) > n]
+        found = (x for e in [letters, *starts] for x in self._shortened.get(e, ()))
+        return max((weight for least, weight in found if all(a >= b for a, b in zip(runs, least))), default=0.0)
+
+    def weight(self, word: str) -> float:
+        known = max(self.lexicon.get(e, 0.0) for e in entries(word))
+        return known if known or word.startswith("=") or word in self.ordinary else self.without_doubling(word)
 
     def scores(self, texts: Iterable[str | None], restorer: Restorer, memo: dict, weights: dict) -> list[float]:
         out = []
@@ -203,7 +257,7 @@ class ToxicityModel:
                 if weight is None:
                     if len(weights) > MEMO:
                         weights.clear()
-                    weight = weights[word] = max(self.lexicon.get(e, 0.0) for e in entries(word))
+                    weight = weights[word] = self.weight(word)
                 total += weight
             out.append(1 / (1 + exp(-max(-30.0, min(30.0, total)))))
         return out
@@ -289,7 +343,12 @@ def fit(
         surprise = n1 * log(n1 / (n1 + n0) / share) + (n0 * log(n0 / (n1 + n0) / (1 - share)) if n0 else 0.0)
         if ratio >= log(LEAST_RATIO) and surprise > log(2 * tested):
             kept.append((surprise, entry, ratio))
-    return ToxicityModel(trigrams, {e: r for _, e, r in sorted(kept, reverse=True)[:LEXICON_SIZE]}, prior)
+    model = ToxicityModel(trigrams, {e: r for _, e, r in sorted(kept, reverse=True)[:LEXICON_SIZE]}, prior)
+    clean_words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    doubled = sample.where("y = 0").select(F.explode(F.filter(clean_words, lambda w: w.rlike(r"(.)\1"))).alias("word"))
+    usual = doubled.groupBy("word").count().where("count > 1").collect()
+    model.ordinary = frozenset(r["word"] for r in usual if model.without_doubling(r["word"]))
+    return model
 
 
 def score_texts(model: ToxicityModel, text: Column) -> Column:

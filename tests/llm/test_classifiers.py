@@ -46,6 +46,15 @@ def test_toxicity_on_held_out_texts(spark, toxic_corpus):
     assert len(odd) == 11
 
 
+def test_doubled_letters_and_symbols_at_the_end_are_undone():
+    # Made-up insults and disguises.
+    model = toxicity.ToxicityModel({}, {"grobnik": 6.0, "zwass": 6.0, "plat": 6.0, "snorvi-": 6.0}, -3.0, frozenset({"platt"}))
+    score = lambda text: model.scores([text], toxicity.Restorer({}), {}, {})[0]
+    assert all(score(f"you {t} there") > 0.7 for t in ["grobbnik", "grobniik", "zwa$$", "zwa$$!!", "zwwass", "pla+", "pla+.", "snoorvigs"])
+    assert all(score(f"you {t} there") < 0.1 for t in ["platt", "zwas", "zwas!", "pla!", "hello!", "$$$", "tall"])
+    assert score("grobnik!") == score("grobnik")
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs, labels = labelled(spark, [("some text", None), ("more text", 7)], "toxic")
     model = toxicity.fit(docs, labels, toxicity.count_trigrams(docs))
