@@ -13,7 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.llm import embedding_dedup, exact_dedup, license_scan, line_dedup, packing, quality, secret_scan, simhash_dedup, toxicity, unigram_pieces
+from logsignal.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    license_scan,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    simhash_dedup,
+    toxicity,
+    unigram_pieces,
+)
 from logsignal.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -101,3 +113,12 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the lines of every document that repeat an earlier line, exactly or within two edits."""
     return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name every document's language; a quarter of the ids is held out from learning."""
+    held_out = fold(F.col("doc_id"), 4) == 2
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.fit(docs.where(~held_out))
+    named = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(model, F.col("text")).alias("found"))
+    return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
