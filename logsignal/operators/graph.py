@@ -95,7 +95,7 @@ def in_degrees(edges: DataFrame, direction: str = "in") -> DataFrame:
     1 to its destination and 0 (or 1) to its source, so sources without
     incoming edges are listed as well.
     """
-    out = int(_checked(direction) == "both")
+    out = int(checked_direction(direction) == "both")
     ends = edges.select(
         F.explode(
             F.array(
@@ -155,7 +155,7 @@ def remove_hubs(edges: DataFrame, degrees: DataFrame, above: int = 10) -> DataFr
     return edges_avoiding(edges, hubs(degrees, above)).select("src", "dst", "weight")
 
 
-def _checked(direction: str) -> str:
+def checked_direction(direction: str) -> str:
     if direction not in ("in", "both"):
         raise ValueError(f"direction is 'in' or 'both', not {direction!r}")
     return direction
@@ -182,7 +182,7 @@ def non_hub_pairs(
     most ``(above + 1) * above / 2`` pairs are built per link, however large.
     """
     members = obs.select(F.col(link).alias("g"), F.col(entity).alias("m")).where(F.col("m").isNotNull()).distinct()
-    if _checked(direction) == "in":
+    if checked_direction(direction) == "in":
         head = top_k_per_group(members, ["g"], [F.col("m").asc()], above + 1, name="_pos").select("g", "m")
     else:
         small = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= above + 1)

@@ -58,6 +58,29 @@ def number_rows(
     return out.drop("_part", "_local", "_offset", *[f"_o{i}" for i in range(len(order))])
 
 
+def group_quantiles(values: DataFrame, group: Sequence[str], value: str, share: float, name: str = "quantile") -> DataFrame:
+    """group..., ``name``: per group, the smallest value that at least ``share`` of its values do not exceed.
+
+    Distributed selection: equal values become one row with their number, the
+    rows are range-partitioned by group and value, and each partition reports
+    how many values of each group it holds. These sums tell which partition
+    holds the wanted rank, and only that part of the group is searched. However many
+    values a group has, no task receives more of them than one partition holds.
+    """
+    tallies = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = tallies.repartitionByRange(shuffle_partitions(values.sparkSession), *group, value)
+    # Saved, so that the partitions stay the same for both looks at them.
+    stored = cut_lineage(ranged.withColumn("_part", F.shiftright(F.monotonically_increasing_id(), 33)))
+    held = stored.groupBy(*group, "_part").agg(F.sum("_n").alias("_held"))
+    whole = Window.partitionBy(*group)
+    upto = F.sum("_held").over(whole.orderBy("_part"))
+    placed = held.select(*group, "_part", (upto - F.col("_held")).alias("_before"), upto.alias("_upto"), (F.lit(share) * F.sum("_held").over(whole)).alias("_rank"))
+    wanted = placed.where((F.col("_before") < F.col("_rank")) & (F.col("_upto") >= F.col("_rank")))
+    within = Window.partitionBy(*group, "_part").orderBy(value)
+    searched = stored.join(wanted, [*group, "_part"]).withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
+    return searched.where(F.col("_upto") >= F.col("_rank")).groupBy(*group).agg(F.min(value).alias(name))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (sort expressions), numbered from 1.
 

@@ -91,10 +91,11 @@ class RoundKeeper:
         self._paths: list[str] = []
         self._spark: SparkSession | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, *folders: str) -> DataFrame:
+        """Save a round, with a folder for each value of the columns ``folders``; return the saved copy."""
         self._spark = df.sparkSession
         path = work_path(self._spark, "round")
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
         self._paths.append(path)
         while len(self._paths) > self.held:
             self._delete(self._paths.pop(0))

@@ -1,7 +1,8 @@
 """Entity maps saved as ``(entity,representative)`` text lines.
 
 Writing and reading are both distributed: each executor writes and reads its
-own part files; nothing passes through the driver.
+own part files; nothing passes through the driver. Only a newline ends a line: ids may
+hold carriage returns.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from logsignal.functions.text import field, split_fields, strip_ends
 
 def write_entity_map(mapping: DataFrame, path: str) -> None:
     line = F.concat(F.lit("("), F.col("entity"), F.lit(","), F.col("representative"), F.lit(")"))
-    mapping.select(line.alias("value")).write.mode("errorifexists").text(path)
+    mapping.select(line.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def parse_entity_map(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -24,4 +25,4 @@ def parse_entity_map(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def read_entity_map(spark: SparkSession, path: str) -> DataFrame:
-    return parse_entity_map(spark.read.text(path))
+    return parse_entity_map(spark.read.option("lineSep", "\n").text(path))

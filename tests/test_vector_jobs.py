@@ -30,7 +30,7 @@ def test_zero_network_fixture(spark):
     _, _, gb = ae.loss_and_gradients(net, x)
     assert gb[-1] == pytest.approx([-1 / 12, 1 / 24, 0, 1 / 24])
     flat, ms = net.flat(), np.ones(net.flat().size)
-    new, _, _ = ae.rmsprop_step(flat, ms, net.widths, x, 0.01)
+    new, _ = ae.rmsprop_step(flat, ms, ae.gradient_share(flat, net.widths, x, len(x))[1:], 0.01)
     bias = ae.Network.from_flat(new, net.widths).biases[-1]
     assert bias == pytest.approx([0.00087807, -0.00043916, 0, -0.00043916], abs=1e-7)
 
@@ -52,37 +52,47 @@ def test_gradients_match_finite_differences():
         assert analytic[i] == pytest.approx((lu - ld) / (2 * eps), rel=1e-4, abs=1e-9)
 
 
-def test_averaged_training_equals_plain_numpy(spark):
-    rng = np.random.default_rng(5)
-    x = {f"k{i:02d}": rng.random(6) for i in range(70)}
-    df = spark.createDataFrame([(k, v.tolist()) for k, v in x.items()], "vec_key string, features array<double>")
-    res = ae.fit_autoencoder(df, seed=9, epochs=3, batch=8, hidden=(5, 4), shards=4, scaled_init=True)
+@pytest.mark.parametrize("workers, leg_rows", [(1, 1000), (1, 16), (2, 1000), (4, 1000)])
+def test_training_equals_plain_numpy(spark, monkeypatch, workers, leg_rows):
+    monkeypatch.setattr(ae, "LEG_ROWS", leg_rows)
+    rng = np.random.default_rng(3)
+    x = {f"k{i}": rng.random(6) for i in range(29)}
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in x.items()], "vec_key string, features array<double>").repartition(3)
+    got = ae.fit_autoencoder(df, seed=9, epochs=2, batch=8, hidden=(5, 4), workers=workers, scaled_init=True)
+    numbered = df.select("vec_key", F.xxhash64(F.lit(9), "vec_key").alias("h")).orderBy("h").collect()
     net = ae.random_network(6, 9, (5, 4), True)
     flat, ms = net.flat(), np.ones(net.flat().size)
-    drawn = df.select(
-        "vec_key",
-        F.pmod(F.xxhash64(F.lit(9), "vec_key"), F.lit(4)).alias("shard"),
-        *[F.xxhash64(F.lit(9), F.lit(e), "vec_key").alias(f"e{e}") for e in (1, 2, 3)],
-    ).collect()
-    for epoch in (1, 2, 3):
-        done = []
-        for shard in range(4):
-            keys = [r["vec_key"] for r in sorted(drawn, key=lambda r: r[f"e{epoch}"]) if r["shard"] == shard]
-            f, m = flat, ms
-            for start in range(0, len(keys) - 7, 8):
-                f, m, loss = ae.rmsprop_step(f, m, net.widths, np.array([x[k] for k in keys[start : start + 8]]), 0.01)
-            done.append((len(keys) // 8 * 8, f, m, loss))
-        weights = [d[0] for d in done]
-        assert min(weights) > 0
-        flat, ms, loss = (np.average(np.array([d[k] for d in done]), axis=0, weights=weights) for k in (1, 2, 3))
-        assert res.curve[epoch - 1] == (epoch, pytest.approx(loss))
-    assert res.net.flat() == pytest.approx(flat)
-
-
-def test_mini_batches_use_small_shards_whole():
-    frame = lambda shard, n: pd.DataFrame({"shard": shard, "features": [[float(k)] for k in range(n)]})
-    got = ae.mini_batches(iter([frame(0, 3), frame(1, 2), frame(1, 5), frame(2, 4)]), 4)
-    assert [(s, x.ravel().tolist()) for s, x in got] == [(0, [0, 1, 2]), (1, [0, 1, 0, 1]), (2, [0, 1, 2, 3])]
+    for epoch in (1, 2):
+        factor, shift = ae.epoch_order(29, 9, epoch)
+        order = sorted(range(29), key=lambda i: (i * factor + shift) % 29)
+        assert len({(i * factor + shift) % 29 for i in range(29)}) == 29
+        for start in (0, 8, 16):
+            batch = np.array([x[numbered[i]["vec_key"]] for i in order[start : start + 8]])
+            loss, gw, gb = ae.loss_and_gradients(ae.Network.from_flat(flat, net.widths), batch)
+            gradient = np.concatenate([a.ravel() for pair in zip(gw, gb) for a in pair])
+            flat, ms = ae.rmsprop_step(flat, ms, gradient, 0.01)
+        assert got.curve[epoch - 1] == (epoch, pytest.approx(loss))
+    assert got.net.flat() == pytest.approx(flat)
+
+
+def test_small_tables_train_in_one_batch(spark):
+    x = np.random.default_rng(4).random((5, 3))
+    df = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(x)], "vec_key string, features array<double>")
+    got = ae.fit_autoencoder(df, seed=1, epochs=1, hidden=(4, 2))
+    assert got.curve == [(1, pytest.approx(ae.loss_and_gradients(ae.random_network(3, 1, (4, 2)), x)[0]))]
+
+
+def test_rows_by_step_gives_every_step():
+    frame = lambda *steps: pd.DataFrame({"step": steps, "features": [[float(s)] for s in steps]})
+    got = ae.rows_by_step(iter([frame(1, 1), frame(1, 2), frame(4)]), 6, 1)
+    assert [x.ravel().tolist() for x in got] == [[], [1, 1, 1], [2], [], [4], []]
+
+
+def test_train_and_evaluate(spark, sf0001):
+    row = vj.train_evaluate_autoencoder(spark, sf0001).first()
+    n_test, n_train = (vj.vectors(spark, sf0001, d).count() for d in ("test", "train"))
+    assert (row["run"], row["epochs"], row["n_test"], row["n_in_bag"]) == ("0.01-20-256", 20, n_test, min(n_test, n_train))
+    assert all(math.isfinite(row[c]) and row[c] > 0 for c in ("final_cost", "oob_err", "ib_err"))
 
 
 def test_formula_network_scores_match_numpy(spark, sf0001):
