@@ -20,19 +20,19 @@ address, a kiosk browser), above all in the first round, when every org still
 has its own label. Features with more than ``hot_members`` orgs are therefore
 handled differently, and still exactly:
 
-* orgs are grouped by their set of hot features (their signature) and each
-  signature gets one combined histogram, the sum of its features' histograms;
+* orgs are grouped by their set of hot features (their signature), and the
+  votes a signature has for a label are the sum over its features' histograms;
 * an org's candidate labels are those of its small features, its features' own
   labels and its own label; for these the exact score is the local votes plus a
-  lookup in the signature's histogram;
-* any other label scores exactly its value in the signature's histogram, so the
-  best of them is the first entry of that histogram, ranked by votes and then
-  label, that is not a candidate. With c candidates it lies within the first
-  c + 1 entries, so only that head of the ranking is built (a salted two-stage
-  top-k, no task ranks a whole hot histogram) and joined to the org.
+  lookup in the histogram of each of its hot features;
+* any other label scores exactly what its signature has for it, so the best of
+  them is the signature's first label, by votes and then label, that is not a
+  candidate. With c candidates it lies within the first c + 1, and
+  :mod:`logsignal.operators.threshold_search` finds these from the heads of the single
+  histograms, which are ranked once per round.
 
 Work per round is then linear in the incidences (times ``hot_members`` for the
-small features) plus the combined histograms of the distinct signatures.
+small features) plus the heads read for the distinct signatures.
 Everything accepts optional ``scope`` columns, so several independent graphs
 (for example one per baseline length) propagate in the same jobs.
 
@@ -44,17 +44,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.operators.graph import pairs_within_groups
+from logsignal.operators.threshold_search import ranked_lists, top_sums
 from logsignal.runtime import RoundKeeper, cut_lineage
 
 ROUNDS = 5
 # Features with more member orgs than this skip the per-member histogram join.
 HOT_MEMBERS = 1000
-# Rows of a hot histogram ranked by one task when its head is built.
-TOP_CHUNK = 100_000
 ORG = "Org"
 FEATURE_TYPES = (("Br", "browserId"), ("IP", "IP"))
 
@@ -133,26 +132,6 @@ def _best(votes: DataFrame, scope: Sequence[str]) -> DataFrame:
     return pick.select(*scope, "id", F.col("b.label").alias("new_label"))
 
 
-def _ranked_head(hist: DataFrame, heads: DataFrame, scope: Sequence[str], chunk: int = TOP_CHUNK) -> DataFrame:
-    """The first ``k`` entries of every signature's histogram by (votes desc, label asc).
-
-    ``hist`` holds (scope..., sig, label, hv), ``heads`` (scope..., sig, k).
-    Labels of a large histogram are salted into slices of about ``chunk``
-    rows; each slice keeps its own first ``k``, and only those meet in the
-    final ranking, so no task sorts a whole hot histogram.
-    """
-    keys = [*scope, "sig"]
-    sized = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    salted = hist.join(heads, keys).join(sized, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64("label"), F.ceil(F.col("_n") / F.lit(chunk)).cast("long"))
-    )
-    order = [F.col("hv").desc(), F.col("label").asc()]
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order)))
-    first = first.where(F.col("_r") <= F.col("k"))
-    ranked = first.withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("r") <= F.col("k")).select(*keys, "r", "label", "hv")
-
-
 def label_propagation(
     vertices: DataFrame,
     inc: DataFrame,
@@ -216,24 +195,21 @@ def label_propagation(
             best = _best(feature_votes.unionByName(local), scope)
         else:
             cand = local.groupBy(*keys, "label").agg(F.sum("votes").alias("votes"))
-            sig_hist = (
-                sig_members.join(hist.where(F.col("hot")).drop("hot"), [*scope, "f"])
-                .groupBy(*scope, "sig", "label")
-                .agg(F.sum("votes").alias("hv"))
-            )
+            lists = ranked_lists(hist.where(F.col("hot")).drop("hot"), [*scope, "f"])
             hot_cand = cand.join(org_sig, keys)
-            exact = (
-                cand.join(org_sig, keys, "left")
-                .join(sig_hist, [*scope, "sig", "label"], "left")
-                .select(*keys, "label", (F.col("votes") + F.coalesce(F.col("hv"), F.lit(0))).alias("votes"))
+            in_lists = (
+                hot_cand.select(*keys, "label", F.explode("sig").alias("f"))
+                .join(lists.select(*scope, "f", "label", "votes"), [*scope, "f", "label"])
+                .select(*keys, "label", "votes")
             )
+            exact = cand.unionByName(in_lists)
             need = hot_cand.groupBy(*keys, "sig").agg((F.count(F.lit(1)) + 1).alias("k"))
-            head = _ranked_head(sig_hist, need.groupBy(*scope, "sig").agg(F.max("k").alias("k")), scope)
+            head = top_sums(sig_members, need.groupBy(*scope, "sig").agg(F.max("k").alias("k")), lists, scope)
             outside = (
                 need.select(*keys, "sig", F.explode(F.sequence(F.lit(1).cast("long"), F.col("k"))).alias("r"))
                 .join(head, [*scope, "sig", "r"])
                 .join(cand.select(*keys, "label"), [*keys, "label"], "left_anti")
-                .select(*keys, "label", F.col("hv").alias("votes"))
+                .select(*keys, "label", "votes")
             )
             best = _best(feature_votes.unionByName(exact).unionByName(outside), scope)
         labels = keeper.keep(

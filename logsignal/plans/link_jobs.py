@@ -9,13 +9,16 @@ parameters. Each job is a function of ``(spark, tables_dir)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.operators import components as cc
+from logsignal.operators import entity_updates as eu
 from logsignal.operators import graph as g
-from logsignal.operators.growth import GROWTH_THRESHOLD, degree_growth_alerts
+from logsignal.operators.growth import GROWTH_THRESHOLD, daily_sketches, degree_growth_alerts, growth_by_history
+from logsignal.operators.neighbours import neighbour_counts
 from logsignal.operators.ranking import number_rows
 from logsignal.runtime import save_table, work_path
 from logsignal.sources import link_log as ll
@@ -39,6 +42,11 @@ def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.cooccurrence_edges(baseline_obs(spark, tables_dir))
 
 
+def file_names(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The daily files in order; one name per day."""
+    return sorted(r["file_name"] for r in ll.read_lines(spark, tables_dir).select("file_name").distinct().collect())
+
+
 def scan_link_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line cut the historical way: quotes deleted, commas split, fields 0 and 3."""
     return ll.scan_link_log(ll.read_lines(spark, tables_dir)).select("line_id", "file_name", "linkId", "entityId")
@@ -82,21 +90,29 @@ def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-occurrence edges with both ends' in-degrees."""
-    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
-    return g.triplets(edges, g.in_degrees(edges))
+    obs = save_table(baseline_obs(spark, tables_dir).select("entityId", "linkId").distinct(), "baseline-pairs")
+    return g.triplets(g.cooccurrence_edges(obs), neighbour_counts(obs))
 
 
 def link_in_degrees(spark: SparkSession, tables_dir: str, direction: str = "in") -> DataFrame:
     """In-degree of every co-occurrence vertex: its neighbours with smaller names, or all with ``both``."""
-    return g.in_degrees(cooccurrence(spark, tables_dir), direction)
+    return neighbour_counts(baseline_obs(spark, tables_dir), direction)
+
+
+def hub_graph(spark: SparkSession, tables_dir: str, above: int, direction: str = "in") -> tuple[DataFrame, DataFrame]:
+    """The hubs (name, in_degree) and the co-occurrence edges among them; only hubs are paired."""
+    obs = save_table(baseline_obs(spark, tables_dir).select("entityId", "linkId").distinct(), "baseline-pairs")
+    hubs = save_table(neighbour_counts(obs, direction).where(F.col("in_degree") > above), "hubs")
+    of_hubs = obs.join(hubs.select(F.col("name").alias("entityId")), "entityId", "left_semi")
+    return hubs, save_table(g.cooccurrence_edges(of_hubs), "hub-edges")
 
 
 def hub_subgraph(
     spark: SparkSession, tables_dir: str, above: int = HUB_IN_DEGREE, direction: str = "in"
 ) -> DataFrame:
     """Hub vertices (in-degree above ``above``) and the edges among them."""
-    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
-    return g.hub_subgraph(edges, g.in_degrees(edges, direction), above)
+    hubs, edges = hub_graph(spark, tables_dir, above, direction)
+    return g.hub_subgraph(edges, hubs, above)
 
 
 def remove_hubs(
@@ -250,10 +266,8 @@ def inspect_link_hubs(
     The node table and the hub-to-hub link table (source, target, weight by
     node index) are written as JSON for a force-directed plot.
     """
-    edges = save_table(cooccurrence(spark, tables_dir), "pairs")
-    hub_deg = save_table(g.in_degrees(edges).where(F.col("in_degree") > above), "hubs")
-    nodes = number_rows(hub_deg, [F.col("name")], name="node_index", start=0)
-    hub_edges = save_table(g.edges_within(edges, hub_deg), "hub-edges")
+    hubs, hub_edges = hub_graph(spark, tables_dir, above)
+    nodes = number_rows(hubs, [F.col("name")], name="node_index", start=0)
     comps = cc.connected_components(hub_edges)
     labelled = save_table(
         nodes.join(comps.withColumnRenamed("vertex", "name"), "name", "left").select(
@@ -290,10 +304,7 @@ def daily_link_growth_scan(
     broadcast and joined to the observations, and the growth aggregation is
     grouped by test file.
     """
-    files = sorted(
-        r["file_name"]
-        for r in ll.read_lines(spark, tables_dir).select("file_name").distinct().collect()
-    )
+    files = file_names(spark, tables_dir)
     rows = []
     for t in test_files:
         if t not in files:
@@ -307,6 +318,22 @@ def daily_link_growth_scan(
     return degree_growth_alerts(tagged, threshold, group=("test_file",))
 
 
+def update_entity_map(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Add every daily file in turn to the saved entity map; one row per file and map row that it added or changed."""
+    store = store or work_path(spark, "entity-map")
+    added = []
+    for name in file_names(spark, tables_dir):
+        changes = eu.add_day(spark, store, name, observations(spark, tables_dir, [name]))
+        added.append(changes.select(F.lit(name).alias("file_name"), "entity", "old_representative", "representative"))
+    return reduce(DataFrame.unionByName, added)
+
+
+def link_growth_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New entities per link and daily file against every number of files before it, from stored daily sketches."""
+    sketches = save_table(daily_sketches(observations(spark, tables_dir)), "link-days")
+    return growth_by_history(sketches, file_names(spark, tables_dir)).withColumnRenamed("test_day", "test_file")
+
+
 def approx_link_entity_counts(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Distinct entities per link from mergeable HLL sketches, no (link, entity) shuffle.
 

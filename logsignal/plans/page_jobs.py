@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logsignal.operators import autoencoder as ae
+from logsignal.operators import backtest as bt
 from logsignal.operators import communities as cm
 from logsignal.operators import components as cc
 from logsignal.operators import page_sessions as ps
@@ -27,7 +28,6 @@ SPLIT_AT = "2025-03-01 00:00:00"
 TOP_PER_ORG = 10
 SEED = 42
 OUTLIER_QUANTILE = 0.99
-TRAINING_BATCH = 32
 
 
 def hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +109,12 @@ def session_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("rank", "key", "score", "token", "evidence")
 
 
+def refit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per later day, how session scores differ between a model refitted on all earlier days and the first one."""
+    s = sessions(spark, tables_dir).select("key", "token", F.to_date("start_ts").alias("day"))
+    return bt.refit_backtest(s, SPLIT_AT[:10])
+
+
 def org_session_anomaly_top(spark: SparkSession, tables_dir: str, k: int = TOP_PER_ORG) -> DataFrame:
     """Each tenant's ``k`` most anomalous later sessions."""
     orgs = ps.first_hit_org(hits(spark, tables_dir)).withColumnRenamed("session_key", "key")
@@ -159,7 +165,7 @@ def flag_badly_fitted(vectors: DataFrame, seed: int = SEED, quantile: float = OU
     """session_key, rms, threshold of the flagged test sessions, and the training they rest on."""
     vectors = vectors.withColumnRenamed("session_key", "vec_key")
     baseline = vectors.where(F.col("dataset") == "baseline")
-    result = ae.fit_autoencoder(baseline, seed, batch=TRAINING_BATCH, scaled_init=True, accumulator=0.0)
+    result = ae.fit_autoencoder(baseline, seed, scaled_init=True, accumulator=0.0)
     scored = save_table(ae.score_vectors(vectors, result.net, keep=("vec_key", "dataset")), "session-errors")
     threshold = scored.where(F.col("dataset") == "baseline").agg(F.percentile_approx("rms", quantile, 10000)).first()[0]
     flagged = scored.where((F.col("dataset") == "test") & (F.col("rms") > F.lit(threshold)))
@@ -233,6 +239,34 @@ probs AS (
 scores AS (SELECT key, pow(2, avg(logp)) AS score FROM probs GROUP BY key)
 SELECT key, score, row_number() OVER (ORDER BY round(score, 9), key)::BIGINT AS rank FROM scores"""
 
+REFIT_BACKTEST_SQL = f"""WITH {HITS_CTE},
+sess AS (SELECT session_key AS key, min(ts)::DATE AS day FROM kept GROUP BY session_key),
+pairs AS (SELECT t.session_key AS key, s.day, t.unigram, t.next FROM trans t JOIN sess s ON t.session_key = s.key WHERE t.next IS NOT NULL),
+days AS (SELECT DISTINCT day FROM pairs WHERE day >= DATE '2025-03-01'),
+models AS (
+  SELECT day, refit, unigram, next, count(*) AS c, count(*) / sum(count(*)) OVER (PARTITION BY day, refit, unigram) AS cp
+  FROM (
+    SELECT d.day, m.refit, p.unigram, p.next FROM days d CROSS JOIN (VALUES (true), (false)) m(refit)
+    JOIN pairs p ON p.day < CASE WHEN m.refit THEN d.day ELSE DATE '2025-03-01' END
+  ) GROUP BY day, refit, unigram, next
+),
+probs AS (
+  SELECT p.day, p.key, log2(coalesce(f.cp, 0.000001)) AS fixed, log2(coalesce(r.cp, 0.000001)) AS refit,
+         (f.cp IS NULL)::INT AS fixed_new, (r.cp IS NULL)::INT AS refit_new
+  FROM pairs p
+  LEFT JOIN models f ON NOT f.refit AND f.day = p.day AND f.unigram = p.unigram AND f.next = p.next
+  LEFT JOIN models r ON r.refit AND r.day = p.day AND r.unigram = p.unigram AND r.next = p.next
+  WHERE p.day >= DATE '2025-03-01'
+),
+scored AS (
+  SELECT day, key, pow(2, avg(fixed)) AS fixed_score, pow(2, avg(refit)) AS refit_score,
+         sum(fixed_new) AS fixed_new, sum(refit_new) AS refit_new, count(*) AS n
+  FROM probs GROUP BY day, key
+)
+SELECT day, count(*)::BIGINT AS n_sessions, avg(fixed_score) AS fixed_score, avg(refit_score) AS refit_score,
+       sum(fixed_new) / sum(n) AS fixed_unseen, sum(refit_new) / sum(n) AS refit_unseen
+FROM scored GROUP BY day"""
+
 HIT_USER_RESOLUTION_SQL = """WITH RECURSIVE
 inc AS (SELECT DISTINCT browser_id, user_id FROM page_hits WHERE user_id IS NOT NULL),
 edges AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM inc a JOIN inc b ON a.browser_id = b.browser_id AND a.user_id <> b.user_id),

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from logsignal.operators import components as cc
 from logsignal.operators import graph as g
+from logsignal.operators import neighbours as nb
 from logsignal.operators.growth import degree_growth_alerts, tag_roles
 from logsignal.plans import link_jobs as lj
 from logsignal.sources import link_log as ll
+from logsignal.sources.entity_map import read_entity_map, write_entity_map
 from tests.conftest import assert_same, duck, spark_rows
 
 OBS = "entityId string, linkId string"
@@ -141,6 +143,25 @@ def test_head_pairs_remove_the_same_hubs(spark, sf001, odd_dir, above):
         assert spark_rows(g.edges_without_hubs(obs, above)) == want
 
 
+@pytest.mark.parametrize("direction", ["in", "both"])
+@pytest.mark.parametrize("hot", [1, 3, 20, 1000])
+def test_neighbours_are_counted_without_pairs(spark, odd_dir, direction, hot):
+    big = [(f"x{i:02d}", link) for link, step in (("h1", 1), ("h2", 2), ("h3", 3)) for i in range(0, 60, step)]
+    small = [(f"x{i:02d}", f"s{i // 3}") for i in range(0, 60, 2)] + [(f"y{i}", f"s{i}") for i in range(9)] + [("lone", "s99"), (None, "h1")]
+    for obs in (spark.createDataFrame(BASE + big + small, OBS), lj.baseline_obs(spark, odd_dir)):
+        want = spark_rows(g.in_degrees(g.cooccurrence_edges(obs), direction))
+        assert spark_rows(nb.neighbour_counts(obs, direction, hot=hot)) == want
+
+
+def test_rows_for_a_large_link_grow_with_its_members(spark):
+    n = 70_000  # 2.4 billion pairs
+    obs = spark.range(n).select(F.format_string("e%06d", "id").alias("entityId"), F.lit("l").alias("linkId"))
+    got = nb.neighbour_counts(obs)
+    assert got.agg(F.count("*"), F.sum("in_degree"), F.max("in_degree")).first() == (n, n * (n - 1) // 2, n - 1)
+    placed = obs.select(F.col("linkId").alias("g"), F.bitmap_bucket_number(F.substring("entityId", 2, 6).cast("long") + 1).alias("bucket"), F.lit(0).cast("long").alias("position"))
+    assert nb.link_bitmaps(placed).count() == 3
+
+
 def test_without_hubs_against_sql(spark, odd_dir):
     assert_same(lj.remove_hubs(spark, odd_dir), duck(odd_dir), lj.REMOVE_HUBS_SQL)
 
@@ -149,6 +170,24 @@ def test_entity_map_round_trip(spark, sf001):
     assert spark_rows(lj.scan_entity_map(spark, sf001)) == spark_rows(lj.resolved_map(spark, sf001))
 
 
+def test_entity_map_keeps_carriage_returns(spark, tmp_path):
+    rows = [("e1\r", "a\r"), ("e2", "a\r"), (" E3 ", "a\r")]
+    write_entity_map(spark.createDataFrame(rows, "entity string, representative string"), f"{tmp_path}/map")
+    assert sorted(map(tuple, read_entity_map(spark, f"{tmp_path}/map").collect())) == sorted(rows)
+
+
+def test_hub_export(spark, sf001, tmp_path):
+    got = {r["entity"]: r for r in lj.inspect_link_hubs(spark, sf001, above=2, export_path=f"{tmp_path}/plot").collect()}
+    edges = g.cooccurrence_edges(lj.baseline_obs(spark, sf001))
+    hubs = {r["name"]: r["in_degree"] for r in g.in_degrees(edges).where("in_degree > 2").collect()}
+    assert hubs and {e: r["in_degree"] for e, r in got.items()} == hubs
+    assert [e for e, _ in sorted(got.items(), key=lambda r: r[1]["node_index"])] == sorted(hubs)
+    links = {(r["source"], r["target"], r["weight"]) for r in spark.read.json(f"{tmp_path}/plot/links").collect()}
+    inner = [r for r in edges.collect() if r["src"] in hubs and r["dst"] in hubs]
+    assert links == {(got[r["src"]]["node_index"], got[r["dst"]]["node_index"], r["weight"]) for r in inner}
+    assert all(got[r["src"]]["component"] == got[r["dst"]]["component"] <= r["src"] for r in inner)
+
+
 def test_resolution_laws(spark, sf001):
     full = {r["entity"]: r["representative"] for r in lj.resolved_map(spark, sf001).collect()}
     assert all(full[r] == r for r in full.values())

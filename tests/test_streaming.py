@@ -13,7 +13,7 @@ from logsignal.plans import link_jobs as lj
 from logsignal.plans import page_jobs as pj
 from logsignal.sources import link_log as ll
 from logsignal.sources import login_log as lg
-from logsignal.streaming import browser_alerts, common, hit_ingest, hourly_activity, link_growth, session_scores
+from logsignal.streaming import browser_alerts, common, hit_ingest, hourly_activity, link_growth, session_scores, session_vectors
 from tests.conftest import spark_rows
 
 
@@ -66,6 +66,30 @@ def test_stream_scores_equal_batch(spark, sf0001, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
+@pytest.mark.parametrize("order", [["received_at", "hit_id"], ["page", "hit_id"]])
+def test_stream_vectors_equal_batch(spark, sf0001, tmp_path, order):
+    hits = pj.hits(spark, sf0001)
+    trans = ps.dated_transitions(hits, pj.SPLIT_AT)
+    vocabulary = ps.transition_vocabulary(trans)
+    parts = _arrivals(hits, str(tmp_path / "arrivals"), order, 3)
+    base, src = str(tmp_path / "state"), str(tmp_path / "in")
+    _stage(parts, src, 2)
+    session_vectors.stream_vectors(spark, src, vocabulary, base, max_files=1)
+    _stage(parts, src, 3)
+    got = session_vectors.stream_vectors(spark, src, vocabulary, base, max_files=1)
+    assert spark_rows(got) == spark_rows(ps.session_matrix(trans, vocabulary))
+
+
+def test_a_late_hit_splits_a_transition():
+    timeline = session_vectors.Timeline({(0, 1): 0, (0, 2): 1, (2, 1): 2})
+    for hit in [(10_000_000, 1, 0), (40_000_000, 2, 1), (40_000_000, 2, 1)]:
+        timeline.add(hit)
+    assert timeline.features(3) == [30.0, 0.0, 0.0]
+    late = session_vectors.Timeline(timeline.vocabulary, timeline.saved())
+    late.add((15_000_000, 3, 2))
+    assert late.features(3) == [0.0, 5.0, 25.0]
+
+
 def test_stream_link_growth_equals_batch(spark, sf001, tmp_path):
     lines = ll.read_lines(spark, sf001, ll.TEST_FILES)
     parts = _arrivals(lines, str(tmp_path / "arrivals"), ["line_id"], 3)
