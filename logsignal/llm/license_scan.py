@@ -21,8 +21,8 @@ from logsignal.llm.license_texts import HEADERS, LICENSES, NOTICES
 #: A line that only states who holds the copyright, since when, and "all rights reserved".
 HOLDER_LINE = r"(?m)^[^\p{L}\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|\[yyyy\]|by\b)|©|\(c\)[ \t]*[0-9]{4}|all rights reserved)[^\n]*$"
 _TITLE_WORD = r"(?:(?:the|mit|isc|expat|zlib|0?bsd|new|modified|simplified|revised|zero|two|three|clause|apache|mozilla|gnu|lesser|library|general|public|version|v?[0-9.]+)\b[^\p{L}\p{N}\n]*)"
-#: Lines at the start of a text that only say which licence follows.
-TITLE = rf"\A(?:[^\p{{L}}\p{{N}}]*{_TITLE_WORD}*+licen[sc]e\b[^\p{{L}}\p{{N}}\n]*{_TITLE_WORD}*+(?:\n|\z))+"
+#: Lines at the start of a text that only say which licence follows. Repeats are possessive: others need stack for every line.
+TITLE = rf"\A(?:[^\p{{L}}\p{{N}}]*{_TITLE_WORD}*+licen[sc]e\b[^\p{{L}}\p{{N}}\n]*{_TITLE_WORD}*+(?:\n|\z))++"
 #: Where the Free Software Foundation is or was to be reached, which differs between copies of its licences.
 ADDRESS = r"(?:51 franklin st|59 temple pl|675 mass ave)[^>]{0,80}?\busa\b|<https?://(?:www\.)?fsf\.org/?>"
 #: The terms of a licence end here; what follows tells how to apply it and is often left out.

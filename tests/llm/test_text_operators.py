@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from helpers import SCHEMA, prose, with_odd_rows
+from helpers import SCHEMA, documents, prose, with_odd_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -122,6 +122,12 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], SCHEMA), license_scan.known_licenses(spark)).collect() == []
 
 
+def test_any_number_of_title_lines(spark):
+    texts = ["License\n" * 100_000, "The MIT License\n" * 100_000 + LICENSES["MIT"], "the mit " * 100_000, "(c) 2020 x\n" * 100_000]
+    got = license_scan.scan_licenses(documents(spark, texts), license_scan.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r["license"] for r in got] == [None, "MIT", None, None]
+
+
 def test_license_files_and_headers_as_usually_written(spark):
     apache, gpl = LICENSES["Apache-2.0"], LICENSES["GPL-2.0-only"]
     texts = {
