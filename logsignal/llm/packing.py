@@ -32,8 +32,8 @@ from logsignal.operators.ranking import number_rows
 from logsignal.runtime import save_table
 
 CAPACITY = 4096
-#: Chunks a task remembers before it starts afresh.
-MEMO = 400_000
+#: Chunks a task remembers before it starts afresh; those remembered before that are kept once more.
+MEMO = 300_000
 #: Words joined into one call of the tokenizer.
 WORDS_AT_ONCE = 2000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -57,6 +57,7 @@ class ChunkEncoder:
         for token, k in self.tokenizer.get_vocab().items():
             self.ends[k] = token.endswith("</w>")
         self.memo: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -64,6 +65,7 @@ class ChunkEncoder:
     def _learn(self, chunks: set[str]) -> None:
         """Remember new chunks: letters by the thousand in one call, others one by one."""
         tails = {c: c.rstrip(punctuation) for c in chunks}
+        self.memo.update((w, self.before[w]) for w in set(tails.values()) if w in self.before)
         words = sorted({t for t in tails.values() if t not in self.memo})
         plain = [w for w in words if w.isalpha()]
         for start in range(0, len(plain), WORDS_AT_ONCE):
@@ -94,9 +96,11 @@ class ChunkEncoder:
             new = set(chunks).difference(self.memo)
             if new:
                 if len(self.memo) > MEMO:
-                    self.memo.clear()
+                    self.before, self.memo = self.memo, {}
                     new = set(chunks)
-                self._learn(new)
+                known = {c: self.before[c] for c in new if c in self.before}
+                self.memo.update(known)
+                self._learn(new.difference(known))
             yield b"".join(map(self.memo.__getitem__, chunks))
 
 
