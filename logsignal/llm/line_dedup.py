@@ -12,6 +12,11 @@ of a finer division, which settles most of those that differ in more places. The
 within the threshold matter, so the reachable ones for each number of edits are
 a few bits of one number, and a character moves all of them at once.
 
+Only the groups of linked lines are wanted, not all links. Where more than a few lines share a
+segment, they are not all compared with each other: the line seen most often is
+compared with the others first, which usually links a whole group of near copies at once, and from
+then on only lines of different groups are compared (:func:`crowded_links`).
+
 All steps are built-in column functions. Lines are counted once however often
 they occur, and texts are shuffled only to find the distinct ones.
 """
@@ -20,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsignal.operators.components import connected_components
@@ -33,15 +38,21 @@ LETTERS = "etaonirshdlucmpg"
 PIECES = 8
 #: Shorter lines are compared exactly: a few edits could turn them into any other.
 LEAST_CHARS = 20
+#: Lines with one segment in common up to which all of them are compared with each other.
+CROWD = 64
+#: Lines compared with all others of a crowd in the first round, as a power of two, and the growth from round to round.
+FIRST_PIVOTS, PIVOT_GROWTH = 0, 4
 #: Candidate lines up to which their ids are broadcast to fetch the texts; beyond it they are joined.
 BROADCAST_IDS = 200_000
 
 
 def occurrences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, pos (from 0), line for every line that is not blank, without white space around it."""
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("pos", "line"))
-    return rows.select("doc_id", "pos", F.trim("line", F.lit(" \t\r")).alias("line")).where("line != ''")
+    """doc_id, pos (from 0), line for every line that is not blank, without white space around it.
+
+    A document without such a line has one row with nulls.
+    """
+    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x, i: F.struct(i.alias("pos"), F.trim(x, F.lit(" \t\r")).alias("line")))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(F.filter(lines, lambda x: x["line"] != "")))
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -161,14 +172,23 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(difference) <= edits) & F.coalesce(reached.bitwiseAND(whole) != 0, F.lit(False))
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """a, b: ids of distinct lines (id, line) at most ``edits`` edits apart, each pair once."""
-    length = F.char_length("line").alias("n")
-    sized = lines.select("id", "line", length)
-    index = sized.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("key"))
-    probe = sized.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"))
+def entries(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """(key, a, n_a) of the segments of all lines and (key, b, n_b) of the substrings they look up."""
+    sized = lines.select("id", "line", F.char_length("line").alias("n"))
+    index = sized.select(F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("key"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    probe = sized.select(F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    return index, probe
+
+
+def candidates(index: DataFrame, probe: DataFrame) -> DataFrame:
+    """a, b: every two lines that meet at a key, once."""
     met = index.join(probe, "key").where((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
-    pairs = save_table(met.select("a", "b").distinct(), "similar-line-candidates")
+    return met.select("a", "b").distinct()
+
+
+def near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """The ``pairs`` (a, b) of lines (id, line) that are at most ``edits`` edits apart."""
+    pairs = save_table(pairs, "similar-line-candidates")
     ids = save_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     texts = save_table(
@@ -184,6 +204,50 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     return checked.where(shares_pieces(a, b, edits)).where(within_edits(a, b, edits)).select("a", "b")
 
 
+def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """a, b: ids of distinct lines (id, line) at most ``edits`` edits apart, each pair once."""
+    return near_pairs(candidates(*entries(lines, edits)), lines, edits)
+
+
+def crowded_links(members: DataFrame, lines: DataFrame, links: DataFrame, edits: int) -> DataFrame:
+    """``links`` and as many more as connect all lines within ``edits`` edits that meet at a crowded key.
+
+    ``members`` holds (key, id, seen), ``seen`` being how often the line occurs.
+    In each round some lines of every key, those seen most often, are compared with
+    all lines of other groups there, and need not be looked at again. Near copies
+    soon are one group, and a key whose lines are all in one group is done. The number
+    of lines compared grows from round to round, so the rounds are few.
+    """
+    by_seen = Window.partitionBy("key").orderBy(F.col("seen").desc(), "id")
+    members = save_table(members.withColumn("rank", F.row_number().over(by_seen)).select("key", "id", "rank"), "crowded-keys")
+    done, pivots = 0, 1 << FIRST_PIVOTS
+    while True:
+        groups = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
+        grouped = members.where(F.col("rank") > done).join(groups, "id", "left").select("key", "id", "rank", F.coalesce("component", "id").alias("group"))
+        mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+        left = save_table(grouped.join(mixed, "key", "left_semi"), "crowds")
+        if not left.limit(1).count():
+            return links
+        pivot = left.where(F.col("rank") <= done + pivots).select("key", F.col("id").alias("a"), F.col("rank").alias("at"), F.col("group").alias("of"))
+        met = left.join(pivot, "key").where((F.col("rank") > F.col("at")) & (F.col("group") != F.col("of")))
+        new = near_pairs(met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), lines, edits)
+        links = save_table(links.unionByName(new), "line-links")
+        done, pivots = done + pivots, pivots << PIVOT_GROWTH
+
+
+def line_groups(lines: DataFrame, edits: int = MAX_EDITS, crowd: int = CROWD) -> DataFrame:
+    """id, component for every line (id, line, seen) with another within ``edits`` edits.
+
+    Lines linked by steps of at most that many edits have the same component.
+    """
+    index, probe = entries(lines, edits)
+    crowded = save_table(index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key"), "crowded")
+    links = save_table(near_pairs(candidates(index.join(crowded, "key", "left_anti"), probe), lines, edits), "line-links")
+    at_key = lambda side, name: side.join(crowded, "key", "left_semi").select("key", F.col(name).alias("id"))
+    members = at_key(index, "a").unionByName(at_key(probe, "b")).distinct().join(lines.select("id", "seen"), "id")
+    return connected_components(crowded_links(members, lines, links, edits), "a", "b").select(F.col("vertex").alias("id"), "component")
+
+
 def repeated_lines(
     docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -193,8 +257,8 @@ def repeated_lines(
     positions (from 0, blank lines counted) of those that repeat an earlier
     line: one of a smaller doc_id, or further up in the same document. Lines
     are the same if linked by steps of at most ``edits`` edits; those of fewer
-    than ``least_chars`` characters only if equal. Null and empty texts have no
-    lines. Rows repeated under one id are read as one document, in which each
+    than ``least_chars`` characters only if equal. Null, empty and blank texts have no
+    lines, and a row that says so. Rows repeated under one id are read as one document, in which each
     line comes again; rows without an id come before all others.
 
     Lines are told apart by a 64-bit hash. A line that very many documents
@@ -202,17 +266,17 @@ def repeated_lines(
     execution splits.
     """
     found = occurrences(docs, doc_id, text)
-    marked = save_table(found.select("doc_id", "pos", F.xxhash64("line").alias("id")), "lines")
-    distinct = found.where(F.char_length("line") >= least_chars).select("line").distinct().select(F.xxhash64("line").alias("id"), "line")
-    groups = connected_components(similar_lines(distinct, edits), "a", "b").select(F.col("vertex").alias("id"), "component")
+    marked = save_table(found.select("doc_id", "pos", F.when(F.col("line").isNotNull(), F.xxhash64("line")).alias("id")), "lines")
+    counted = found.where(F.char_length("line") >= least_chars).groupBy("line").agg(F.count(F.lit(1)).alias("seen"))
+    groups = line_groups(counted.select(F.xxhash64("line").alias("id"), "line", "seen"), edits)
     grouped = save_table(
         marked.join(groups, "id", "left").select("doc_id", "pos", F.coalesce("component", "id").alias("line_group")), "line-groups"
     )
     first_doc = grouped.groupBy("line_group").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
     again = ~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))
     return (
-        grouped.join(first_doc, "line_group")
-        .select("doc_id", F.when(again, F.col("pos")).alias("pos"))
+        grouped.join(first_doc, "line_group", "left")
+        .select("doc_id", "line_group", F.when(again, F.col("pos")).alias("pos"))
         .groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list("pos")).alias("repeated"))
+        .agg(F.count("line_group").alias("n_lines"), F.sort_array(F.collect_list("pos")).alias("repeated"))
     )

@@ -3,7 +3,8 @@ from __future__ import annotations
 import itertools
 import random
 
-from helpers import SCHEMA, documents, prose, with_odd_rows
+import pytest
+from helpers import SCHEMA, components, documents, prose, with_odd_rows
 from pyspark.sql import functions as F
 
 from logsignal.llm import line_dedup
@@ -43,13 +44,46 @@ def test_join_misses_no_pair(spark):
     assert len(got) == len(want)
 
 
+@pytest.mark.parametrize("crowd", [1, 8, 64])
+def test_groups_match_brute_force(spark, crowd):
+    r = random.Random(3)
+    bases = ["".join(r.choices("abc ", k=24)) for _ in range(6)]
+    lines = sorted({changed(r, r.choice(bases[:2] * 5 + bases), r.randint(0, 3)) for _ in range(160)})
+    rows = [(k, line, 1 + 50 * (line in bases)) for k, line in enumerate(lines)]
+    got = {q["id"]: q["component"] for q in line_dedup.line_groups(spark.createDataFrame(rows, "id long, line string, seen long"), crowd=crowd).collect()}
+    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if edits(lines[a], lines[b]) <= 2]
+    linked = {i for link in links for i in link}
+    assert got == {i: c for i, c in components(range(len(lines)), links).items() if i in linked}
+
+
+def test_near_copies_are_not_all_compared(spark, monkeypatch):
+    base = prose(9, 30)
+    compared = []
+
+    def near_pairs(pairs, *rest, plain=line_dedup.near_pairs):
+        compared.append(pairs.count())
+        return plain(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "near_pairs", near_pairs)
+    sums = []
+    for n in (100, 200):
+        lines = [base, *(f"{base[:k]}#{base[k + 1 :]}" for k in range(10, 10 + n // 2)), *(f"{base[:k]}%{base[k + 1 :]}" for k in range(10, 10 + n // 2))]
+        rows = [(k, line, 9 if k == 0 else 1) for k, line in enumerate(lines)]
+        groups = line_dedup.line_groups(spark.createDataFrame(rows, "id long, line string, seen long"), crowd=8)
+        assert {q["component"] for q in groups.collect()} == {0} and groups.count() == n + 1
+        sums.append(sum(compared))
+        compared.clear()
+    assert sums[1] <= 2.5 * sums[0]
+
+
 def test_repeated_lines_on_odd_rows(spark):
     line = prose(5, 6)
     texts = [f"{line}\n\nshort\n{prose(6, 6)}", f"  {line}x\nshort!\nshort", f"{line}xy\n{line}xyz"]
     got = {r["doc_id"]: (r["n_lines"], r["repeated"]) for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
     assert got == {1: (3, []), 2: (3, [0, 2]), 3: (2, [0, 1])}
     odd = {r["doc_id"]: r for r in line_dedup.repeated_lines(with_odd_rows(spark, texts)).collect()}
-    assert set(odd) == {None, 1, 2, 3, 7}
+    assert set(odd) == {None, 1, 2, 3, 4, 5, 6, 7}
+    assert all((odd[k]["n_lines"], odd[k]["repeated"]) == (0, []) for k in (4, 5, 6))
     assert odd[1]["n_lines"] == 6 and odd[7]["repeated"] == []
 
 
