@@ -268,7 +268,8 @@ def repeated_lines(
     found = occurrences(docs, doc_id, text)
     marked = save_table(found.select("doc_id", "pos", F.when(F.col("line").isNotNull(), F.xxhash64("line")).alias("id")), "lines")
     counted = found.where(F.char_length("line") >= least_chars).groupBy("line").agg(F.count(F.lit(1)).alias("seen"))
-    groups = line_groups(counted.select(F.xxhash64("line").alias("id"), "line", "seen"), edits)
+    distinct = save_table(counted.select(F.xxhash64("line").alias("id"), "line", "seen"), "distinct-lines")
+    groups = line_groups(distinct, edits)
     grouped = save_table(
         marked.join(groups, "id", "left").select("doc_id", "pos", F.coalesce("component", "id").alias("line_group")), "line-groups"
     )
