@@ -182,3 +182,16 @@ def test_logins_are_loaded_from_their_folders(spark, tmp_path):
         (n, roles[n], f"o{k}", "ch\r") for k, n in enumerate(names)
     ]
     assert len(got) == 8
+
+
+def test_learning_rates_are_compared(spark, sf0001, tmp_path):
+    rows = {r["run"]: r for r in pj.tune_autoencoder(spark, sf0001, rates=(0.1, 0.01), out=f"{tmp_path}/runs").collect()}
+    vectors = pj.scaled_session_vectors(spark, sf0001)
+    n_test, n_train = (vectors.where(F.col("dataset") == d).count() for d in ("test", "baseline"))
+    assert set(rows) == {f"{rate}-20-{min(256, n_train)}" for rate in (0.1, 0.01)}
+    assert any(r["final_cost"] < r["first_cost"] for r in rows.values())
+    for run, r in rows.items():
+        assert (r["n_test"], r["n_in_bag"]) == (n_test, min(n_test, n_train))
+        assert all(0 <= r[c] <= 1 for c in ("first_cost", "final_cost", "oob_err", "ib_err"))
+        assert spark.read.parquet(f"{tmp_path}/runs/{run}/cost").count() == 20
+        assert spark.read.parquet(f"{tmp_path}/runs/{run}/oob").count() == n_test
