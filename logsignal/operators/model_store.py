@@ -29,13 +29,15 @@ from logsignal.functions.arrays import adjacent_pairs
 from logsignal.operators.sequences import model_from_counts
 from logsignal.runtime import read_if_present
 
+UNDATED = "undated"
 RECORD_SCHEMA = "batch string, version int, counts string"
 STAGED_SCHEMA = "unigram string, next string, count bigint, batch string"
 
 
 def batch_of_key(key: F.Column) -> F.Column:
-    """The date after the last hyphen of a ``user-yyyymmdd`` key."""
-    return F.substring_index(key, "-", -1)
+    """The date after the last hyphen of a ``user-yyyymmdd`` key; keys without one share the batch ``undated``."""
+    date = F.substring_index(key, "-", -1)
+    return F.when(date != "", date).otherwise(UNDATED)
 
 
 def merge_log(spark: SparkSession, store: str) -> dict[str, tuple[int, str]]:

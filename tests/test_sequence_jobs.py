@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from logsignal.operators import model_store
 from logsignal.operators import sequences as seq
 from logsignal.plans import sequence_jobs as sj
 from tests.conftest import assert_same, duck, duck_rows, spark_rows
@@ -143,3 +144,11 @@ def test_model_save_refuses_overwrite(spark, sf0001, tmp_path):
     sj.fit_sequence_model(spark, sf0001, model_path=path)
     with pytest.raises(Exception):
         sj.fit_sequence_model(spark, sf0001, model_path=path)
+
+
+def test_keys_without_a_date_are_merged_too(spark, tmp_path):
+    rows = [("u1-20250225", ["a", "b"]), ("u2-", ["a", "b", "c"]), ("", ["a", "c"]), (None, ["a", "c"])]
+    training = spark.createDataFrame(rows, "key string, token array<string>")
+    for _ in range(2):
+        model = model_store.update_model(spark, training, f"{tmp_path}/store")
+        assert spark_rows(model) == spark_rows(seq.fit_transition_model(training))
