@@ -175,7 +175,7 @@ def read_pieces(model_file: str) -> Pieces:
 
     Scores of a merge-ranked vocabulary are ranks, not log probabilities. They
     are turned into log scores by Zipf's law: the piece of rank r has a
-    probability in proportion to 1 / (r + 1).
+    probability in proportion to 1 / (r + 2).
     """
     from sentencepiece import SentencePieceProcessor
 
