@@ -203,7 +203,7 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``docs`` without the rows whose normalised text occurs under a smaller id; all columns stay.
 
     Rows are matched by id and digest, so rows without an id are told apart by
-    their text. Only where rows repeat under a winning id are whole texts
+    their text. Only where rows repeat under a winning id are digests
     compared once more, to leave one of them.
     """
     marks = mark_duplicates(docs, doc_id, text).where("kept").groupBy("doc_id", "text_sha256").count()
@@ -211,5 +211,6 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = docs[doc_id].eqNullSafe(winners["_id"]) & (F.sha2(normalised(docs[text]), 256) == winners["_sha"])
     left = docs.join(winners, same, "left_semi")
     if winners.where("_n > 1").limit(1).count():
-        left = left.dropDuplicates([doc_id, text])
+        digest = F.sha2(normalised(F.col(text)), 256)
+        left = left.withColumn("_text_sha256", digest).dropDuplicates([doc_id, "_text_sha256"]).drop("_text_sha256")
     return left

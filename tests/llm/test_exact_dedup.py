@@ -39,6 +39,12 @@ def test_drop_duplicates_leaves_one_row_of_each_text_with_all_columns(spark):
     assert sorted((r["doc_id"], (r["text"] or "")[:9]) for r in left.collect()) == [(1, "same text"), (3, "other"), (4, ""), (6, " \n\t "), (7, "very long")]
 
 
+def test_one_row_stays_of_equal_texts_under_one_id(spark):
+    rows = [(5, "a b", "x", 0, None), (5, "a  b", "x", 0, None), (5, "a c", "x", 0, None), (6, "a\tb", "x", 0, None)]
+    left = exact_dedup.drop_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], " ".join(r["text"].split())) for r in left) == [(5, "a b"), (5, "a c")]
+
+
 def test_perfect_hash_fills_every_slot_once():
     words = np.frombuffer(b"".join(hashlib.sha256(str(k).encode()).digest() for k in range(5000)), "<u8").reshape(-1, 4)
     sizes, bits = exact_dedup.perfect_hash(words)
