@@ -15,7 +15,8 @@ a few bits of one number, and a character moves all of them at once.
 Only the groups of linked lines are wanted, not all links. Where more than a few lines share a
 segment, they are not all compared with each other: the line seen most often is
 compared with the others first, which usually links a whole group of near copies at once, and from
-then on only lines of different groups are compared (:func:`crowded_links`).
+then on only lines of different groups are compared (:func:`crowded_links`). Letter counts are part of
+that join, so lines that merely share a passage are told apart before they become a pair.
 
 All steps are built-in column functions. Lines are counted once however often
 they occur, and texts are shuffled only to find the distinct ones.
@@ -39,7 +40,7 @@ PIECES = 8
 #: Shorter lines are compared exactly: a few edits could turn them into any other.
 LEAST_CHARS = 20
 #: Lines with one segment in common up to which all of them are compared with each other.
-CROWD = 64
+CROWD = 8
 #: Lines compared with all others of a crowd in the first round, as a power of two, and the growth from round to round.
 FIRST_PIVOTS, PIVOT_GROWTH = 0, 4
 #: Candidate lines up to which their ids are broadcast to fetch the texts; beyond it they are joined.
@@ -186,14 +187,17 @@ def candidates(index: DataFrame, probe: DataFrame) -> DataFrame:
     return met.select("a", "b").distinct()
 
 
+def described(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``lines`` named by ``ids`` (id, repeats allowed), with their letter counts as ``counts``."""
+    ids = save_table(ids.distinct(), "candidate-lines")
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return save_table(lines.join(wanted, "id", "left_semi").select("*", letter_counts(F.col("line")).alias("counts")), "candidate-texts")
+
+
 def near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """The ``pairs`` (a, b) of lines (id, line) that are at most ``edits`` edits apart."""
     pairs = save_table(pairs, "similar-line-candidates")
-    ids = save_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = save_table(
-        lines.join(wanted, "id", "left_semi").select("id", "line", letter_counts(F.col("line")).alias("counts")), "candidate-texts"
-    )
+    texts = described(lines, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     # Numbers settle most pairs, so texts are only joined to the few that are left.
     counts = lambda side: texts.select(F.col("id").alias(side), F.col("counts").alias(f"counts_{side}"))
     possible = pairs.join(counts("a"), "a").join(counts("b"), "b").where(counts_allow(F.col("counts_a"), F.col("counts_b"), edits))
@@ -212,24 +216,27 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def crowded_links(members: DataFrame, lines: DataFrame, links: DataFrame, edits: int) -> DataFrame:
     """``links`` and as many more as connect all lines within ``edits`` edits that meet at a crowded key.
 
-    ``members`` holds (key, id, seen), ``seen`` being how often the line occurs.
+    ``members`` holds (key, id, seen, counts), ``seen`` being how often the line occurs.
     In each round some lines of every key, those seen most often, are compared with
     all lines of other groups there, and need not be looked at again. Near copies
     soon are one group, and a key whose lines are all in one group is done. The number
     of lines compared grows from round to round, so the rounds are few.
     """
     by_seen = Window.partitionBy("key").orderBy(F.col("seen").desc(), "id")
-    members = save_table(members.withColumn("rank", F.row_number().over(by_seen)).select("key", "id", "rank"), "crowded-keys")
+    members = save_table(members.withColumn("rank", F.row_number().over(by_seen)).select("key", "id", "rank", "counts"), "crowded-keys")
     done, pivots = 0, 1 << FIRST_PIVOTS
     while True:
         groups = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
-        grouped = members.where(F.col("rank") > done).join(groups, "id", "left").select("key", "id", "rank", F.coalesce("component", "id").alias("group"))
+        grouped = members.where(F.col("rank") > done).join(groups, "id", "left").select("key", "id", "rank", "counts", F.coalesce("component", "id").alias("group"))
         mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
         left = save_table(grouped.join(mixed, "key", "left_semi"), "crowds")
         if not left.limit(1).count():
             return links
-        pivot = left.where(F.col("rank") <= done + pivots).select("key", F.col("id").alias("a"), F.col("rank").alias("at"), F.col("group").alias("of"))
-        met = left.join(pivot, "key").where((F.col("rank") > F.col("at")) & (F.col("group") != F.col("of")))
+        pivot = left.where(F.col("rank") <= done + pivots).select(
+            "key", F.col("id").alias("a"), F.col("rank").alias("at"), F.col("group").alias("of"), F.col("counts").alias("counts_a")
+        )
+        apart = (F.col("rank") > F.col("at")) & (F.col("group") != F.col("of"))
+        met = left.join(pivot, "key").where(apart & counts_allow(F.col("counts"), F.col("counts_a"), edits))
         new = near_pairs(met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), lines, edits)
         links = save_table(links.unionByName(new), "line-links")
         done, pivots = done + pivots, pivots << PIVOT_GROWTH
@@ -244,7 +251,8 @@ def line_groups(lines: DataFrame, edits: int = MAX_EDITS, crowd: int = CROWD) ->
     crowded = save_table(index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key"), "crowded")
     links = save_table(near_pairs(candidates(index.join(crowded, "key", "left_anti"), probe), lines, edits), "line-links")
     at_key = lambda side, name: side.join(crowded, "key", "left_semi").select("key", F.col(name).alias("id"))
-    members = at_key(index, "a").unionByName(at_key(probe, "b")).distinct().join(lines.select("id", "seen"), "id")
+    members = save_table(at_key(index, "a").unionByName(at_key(probe, "b")).distinct(), "crowd-members")
+    members = members.join(described(lines, members.select("id")).select("id", "seen", "counts"), "id")
     return connected_components(crowded_links(members, lines, links, edits), "a", "b").select(F.col("vertex").alias("id"), "component")
 
 
