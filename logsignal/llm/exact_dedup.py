@@ -198,19 +198,21 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose normalised text occurs under a smaller id; all columns stay.
 
     Rows are matched by id and digest, so rows without an id are told apart by
-    their text. Only where rows repeat under a winning id are digests
-    compared once more, to leave one of them.
+    their text. Of rows that repeat under a winning id with equal normalised
+    texts one stays. Texts are only compared with the stored list of rows to leave
+    out, so they are not shuffled where Spark finds that list small enough to broadcast.
     """
-    marks = mark_duplicates(docs, doc_id, text).where("kept").groupBy("doc_id", "text_sha256").count()
-    winners = save_table(marks.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("count").alias("_n")), "winners")
-    same = docs[doc_id].eqNullSafe(winners["_id"]) & (F.sha2(normalised(docs[text]), 256) == winners["_sha"])
-    left = docs.join(winners, same, "left_semi")
-    if winners.where("_n > 1").limit(1).count():
-        digest = F.sha2(normalised(F.col(text)), 256)
-        left = left.withColumn("_text_sha256", digest).dropDuplicates([doc_id, "_text_sha256"]).drop("_text_sha256")
-    return left
+    digest = F.sha2(normalised(F.col(text)), 256)
+    marks = mark_duplicates(docs, doc_id, text).groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("n"))
+    special = save_table(marks.where(~F.col("kept") | (F.col("n") > 1)).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "kept"), "repeated-texts")
+    keyed = docs.withColumn("_text_sha256", digest)
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha"))
+    left = keyed.join(special, same, "left_anti")
+    repeated = special.where("kept")
+    if repeated.limit(1).count():
+        left = left.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([doc_id, "_text_sha256"]))
+    return left.drop("_text_sha256")

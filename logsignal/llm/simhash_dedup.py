@@ -159,8 +159,9 @@ def one_per_group(
     """``docs`` with one document, the one with the smallest id, of each near-duplicate group.
 
     All columns stay. Documents without an id cannot be named as the one that
-    stays and are never dropped.
+    stays and are never dropped. Only the stored ids of the documents to leave out meet the
+    texts, which are not shuffled where Spark finds these ids few enough to broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, doc_id, text)
-    stay = groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(stay, docs[doc_id].eqNullSafe(stay["_id"]), "left_semi")
+    gone = save_table(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct(), "near-copies")
+    return docs.join(gone, F.col(doc_id) == F.col("_id"), "left_anti")

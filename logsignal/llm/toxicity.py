@@ -179,8 +179,8 @@ class Restorer:
         return list({f"={words[-1]}{symbols[:n].translate(letters)}" for letters in ENDINGS for n in range(1, len(symbols) + 1)})
 
 
-#: Letters set apart by single spaces, four or more.
-SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+#: Three or more letters set apart by up to three spaces each.
+SPELLED = re.compile(r"(?<!\S)(?:\S {1,3}){2,}\S(?!\S)")
 
 
 def restore(text: str, restorer: Restorer) -> str:
@@ -209,7 +209,7 @@ def distinct_words(text: str | None, restorer: Restorer, memo: dict[str, list[st
                 memo.clear()
             words = memo[token] = restorer.words(token) + restorer.endings(token)
         found.update(words)
-    for run in SPELLED.findall(text or ""):
+    for run in set(SPELLED.findall(text or "")):
         found.update(restorer.decode(run.lower()).split())
     return found
 

@@ -55,6 +55,14 @@ def test_doubled_letters_and_symbols_at_the_end_are_undone():
     assert score("grobnik!") == score("grobnik")
 
 
+def test_letters_set_apart_are_read_as_a_word():
+    # A made-up insult of three letters.
+    model = toxicity.ToxicityModel({}, {"zwa": 6.0}, -3.0)
+    score = lambda text: model.scores([text], toxicity.Restorer({}), {}, {})[0]
+    assert all(score(f"you {t} there") > 0.7 for t in ["zwa", "z w a", "z  w  a", "z   w a"])
+    assert all(score(f"you {t} there") < 0.1 for t in ["z w", "a b c", "zw a"])
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs, labels = labelled(spark, [("some text", None), ("more text", 7)], "toxic")
     model = toxicity.fit(docs, labels, toxicity.count_trigrams(docs))
