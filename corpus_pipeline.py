@@ -2,7 +2,8 @@
 
 Stages run in order, each on all that the one before kept; every stage's result
 is written as Parquet in the session's shared folder and read again, so a lost
-executor never costs more than part of one stage.
+executor never costs more than part of one stage. A stage's table is deleted once
+the next one is written.
 
 1. toxicity: documents scored as toxic are removed.
 2. exact_dedup: of documents with equal text the one with the smallest id stays.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.llm import corpus_jobs, exact_dedup, packing, secret_scan, simhash_dedup, toxicity
-from logsignal.runtime import save_table
+from logsignal.runtime import RoundKeeper
 from logsignal.sources.tables import read_table
 
 
@@ -55,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored ``documents`` and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), name)
+    tables = RoundKeeper(held=1)
+    for _, stage in STAGES:
+        docs = tables.keep(stage(spark, docs, sf_dir))
     return docs
