@@ -116,7 +116,11 @@ def _anchored(fps: DataFrame, segments: int, width: int) -> DataFrame:
 
 
 def fingerprint_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
-    """a < b: pairs of distinct fingerprints (column fp) at most ``max_bits`` apart, each at least once."""
+    """a < b: pairs of distinct fingerprints (column fp) at most ``max_bits`` apart, each at least once.
+
+    Both sides are shuffled by anchor: Spark judges the replicas by the size of the
+    fingerprints before they are replicated and would broadcast them.
+    """
     cut = _anchored(fps, *segment_width(max_bits))
     anchor = lambda flip: F.col("word").bitwiseXOR(flip)
     homes = cut.select("seg", anchor(F.col("flips")[0]).alias("anchor"), F.col("fp").alias("a"))
@@ -124,7 +128,7 @@ def fingerprint_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
         "seg", anchor(F.col("flip")).alias("anchor"), "b"
     )
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return homes.join(near, ["seg", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
+    return homes.join(near.hint("merge"), ["seg", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicate_groups(

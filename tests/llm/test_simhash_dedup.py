@@ -47,6 +47,12 @@ def test_anchors_miss_no_link(spark, max_bits):
     assert {tuple(x) for x in links.collect()} == want
 
 
+def test_replicated_fingerprints_are_not_broadcast(spark, capsys):
+    simhash_dedup.fingerprint_links(spark.range(100).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_texts_longer_than_a_hash_block(monkeypatch):
     text = prose(3, 500)
     whole = simhash_dedup.fingerprint(text)
