@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import itertools
+import threading
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from logsignal.operators import autoencoder as ae
 from logsignal.operators import graph as g
 from logsignal.plans import community_jobs as cj
 from logsignal.plans import link_jobs as lj
@@ -184,6 +186,18 @@ def test_logins_are_loaded_from_their_folders(spark, tmp_path):
     assert len(got) == 8
 
 
+def test_learning_rates_are_tried_at_the_same_time(spark, sf0001, tmp_path, monkeypatch):
+    all_there = threading.Barrier(2, timeout=60)
+
+    def train(vectors, seed, rate, **options):
+        all_there.wait()
+        return ae.TrainingResult(ae.random_network(128, seed, scaled=True), [(1, rate)])
+
+    monkeypatch.setattr(ae, "fit_autoencoder", train)
+    rows = pj.tune_autoencoder(spark, sf0001, rates=(0.1, 0.01), out=f"{tmp_path}/runs").collect()
+    assert [r["final_cost"] for r in rows] == [0.1, 0.01]
+
+
 def test_learning_rates_are_compared(spark, sf0001, tmp_path):
     rows = {r["run"]: r for r in pj.tune_autoencoder(spark, sf0001, rates=(0.1, 0.01), out=f"{tmp_path}/runs").collect()}
     vectors = pj.scaled_session_vectors(spark, sf0001)
