@@ -82,6 +82,16 @@ def test_small_tables_train_in_one_batch(spark):
     assert got.curve == [(1, pytest.approx(ae.loss_and_gradients(ae.random_network(3, 1, (4, 2)), x)[0]))]
 
 
+def test_steps_reuse_their_arrays():
+    net, buffers = ae.random_network(6, 1, (5, 4)), ae.Buffers()
+    x = np.random.default_rng(2).random((8, 6))
+    first = ae.gradient_share(net.flat(), net.widths, x[:4], 8, buffers)
+    part = first.copy()
+    again = ae.gradient_share(net.flat(), net.widths, x[4:], 8, buffers)
+    assert again is first
+    assert part + again == pytest.approx(ae.gradient_share(net.flat(), net.widths, x, 8))
+
+
 def test_rows_by_step_gives_every_step():
     frame = lambda *steps: pd.DataFrame({"step": steps, "features": [[float(s)] for s in steps]})
     got = ae.rows_by_step(iter([frame(1, 1), frame(1, 2), frame(4)]), 6, 1)
