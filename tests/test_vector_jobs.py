@@ -92,6 +92,18 @@ def test_steps_reuse_their_arrays():
     assert part + again == pytest.approx(ae.gradient_share(net.flat(), net.widths, x, 8))
 
 
+def test_large_batches_are_scored_in_parts(spark, monkeypatch):
+    x = np.random.default_rng(5).random((7, 3))
+    net, seen, whole = ae.random_network(3, 1, (4, 2)), [], ae.forward
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_key long, features array<double>")
+    monkeypatch.setattr(ae, "SCORE_ROWS", 3)
+    monkeypatch.setattr(ae, "forward", lambda model, rows: seen.append((len(model.weights), len(rows))) or whole(model, rows))
+    monkeypatch.setattr(type(df), "mapInPandas", lambda frame, run, schema: pd.concat(run(iter([frame.toPandas()]))))
+    got = ae.score_vectors(df, net, keep=("vec_key",), outputs=("code",))
+    assert seen == [(2, 3), (2, 3), (2, 1)]
+    assert np.stack(got["code"]) == pytest.approx(whole(net, x)[2])
+
+
 def test_rows_by_step_gives_every_step():
     frame = lambda *steps: pd.DataFrame({"step": steps, "features": [[float(s)] for s in steps]})
     got = ae.rows_by_step(iter([frame(1, 1), frame(1, 2), frame(4)]), 6, 1)
