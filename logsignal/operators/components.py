@@ -14,6 +14,9 @@ Entity resolution never materialises the pairs of entities sharing a link:
 each entity of a link is joined to that link's smallest entity ("star edges"),
 which gives the same components from ``m - 1`` edges per link instead of
 ``m(m-1)/2``.
+
+Joins of edges with edges are always shuffled: a broadcast in each of many rounds
+adds up in the driver.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     mins = both.groupBy("x").agg(F.min("y").alias("my")).select(
         "x", F.least(F.col("x"), F.col("my")).alias("m")
     )
-    out = both.where(F.col("y") > F.col("x")).join(mins, "x").select(
+    out = both.where(F.col("y") > F.col("x")).join(mins.hint("merge"), "x").select(
         F.col("y").alias("v"), F.col("m").alias("u")
     )
     return out.distinct()
@@ -41,7 +44,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     mins = e.groupBy("v").agg(F.min("u").alias("m"))
-    joined = e.join(mins, "v")
+    joined = e.join(mins.hint("merge"), "v")
     out = joined.select(
         F.explode(
             F.array(
@@ -64,7 +67,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 def _differs(a: DataFrame, b: DataFrame) -> bool:
     """Whether two sets of distinct edges differ, row by row."""
-    return a.join(b, ["v", "u"], "left_anti").limit(1).count() > 0
+    return a.join(b.hint("merge"), ["v", "u"], "left_anti").limit(1).count() > 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -96,7 +99,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     # At the fixed point every component is a star around its smallest vertex.
     pointers = e.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
     roots = e.select(F.col("u").alias("vertex")).unionByName(loops).distinct()
-    alone = roots.join(pointers, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
+    alone = roots.join(pointers.hint("merge"), "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
     labelled = cut_lineage(pointers.unionByName(alone))
     keeper.release()
     return labelled

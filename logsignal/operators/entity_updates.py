@@ -56,13 +56,13 @@ def map_changes(obs: DataFrame, mapping: DataFrame, links: DataFrame) -> DataFra
     """
     old = mapping.withColumnRenamed("representative", "old")
     vertex = F.coalesce("old", "entity").alias("vertex")
-    ends = obs.select("linkId", "entity").unionByName(links.join(obs.select("linkId").distinct(), "linkId", "left_semi").select("linkId", "entity"))
-    groups = save_table(ends.join(old, "entity", "left").select("linkId", vertex).distinct(), "touched-groups")
+    ends = obs.select("linkId", "entity").unionByName(links.join(obs.select("linkId").distinct().hint("merge"), "linkId", "left_semi").select("linkId", "entity"))
+    groups = save_table(ends.join(old.hint("merge"), "entity", "left").select("linkId", vertex).distinct(), "touched-groups")
     roots = groups.groupBy("linkId").agg(F.min("vertex").alias("root"))
-    edges = groups.join(roots, "linkId").where(F.col("vertex") != F.col("root")).select(F.col("vertex").alias("src"), F.col("root").alias("dst"))
+    edges = groups.join(roots.hint("merge"), "linkId").where(F.col("vertex") != F.col("root")).select(F.col("vertex").alias("src"), F.col("root").alias("dst"))
     merged = connected_components(edges.distinct())
-    moved = mapping.join(merged.where("vertex <> component"), F.col("representative") == F.col("vertex"))
-    new = merged.join(mapping, F.col("vertex") == F.col("entity"), "left_anti")
+    moved = mapping.join(merged.where("vertex <> component").hint("merge"), F.col("representative") == F.col("vertex"))
+    new = merged.join(mapping.hint("merge"), F.col("vertex") == F.col("entity"), "left_anti")
     return moved.select("entity", F.col("representative").alias("old_representative"), F.col("component").alias("representative")).unionByName(
         new.select(F.col("vertex").alias("entity"), F.lit(None).cast("string").alias("old_representative"), F.col("component").alias("representative"))
     )
@@ -83,6 +83,6 @@ def add_day(spark: SparkSession, store: str, day: str, obs: DataFrame, entity: s
         changes = map_changes(seen, current_map(spark, store, days), links)
         changes.withColumn("number", F.lit(number)).write.parquet(f"{folder}/changes")
         first = seen.groupBy("linkId").agg(F.min("entity").alias("entity"))
-        first.join(links, "linkId", "left_anti").write.parquet(f"{folder}/links")
+        first.join(links.hint("merge"), "linkId", "left_anti").write.parquet(f"{folder}/links")
         spark.createDataFrame([(day, number, folder)], ADDED).coalesce(1).write.mode("append").parquet(f"{store}/added")
     return spark.read.schema(CHANGES).parquet(f"{folder}/changes").drop("number")

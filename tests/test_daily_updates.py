@@ -105,3 +105,10 @@ def test_top_sums_match_adding_up_lists(spark):
                 total[x] += n
         want += [(s, i + 1, x, n) for i, (x, n) in enumerate(sorted(total.items(), key=lambda t: (-t[1], t[0]))[:k])]
     assert spark_rows(got) == sorted(want, key=repr)
+
+
+def test_component_rounds_send_no_edges_to_the_driver(spark, capsys):
+    edges = spark.range(9).select((F.col("id") + 1).alias("v"), F.col("id").alias("u"))
+    cc._small_star(cc._large_star(edges)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
