@@ -141,18 +141,19 @@ def near_duplicate_groups(
     a group has no other. Null, empty and blank texts have fingerprint 0 and are
     linked like any other. Repeated rows and other columns change nothing.
 
-    A fingerprint shared by very many rows makes one hot key in the last join,
-    which adaptive execution splits.
+    Joins of fingerprints are always shuffled, so none of their tables is gathered in
+    the driver. A fingerprint shared by very many rows makes one hot key in the last
+    join, which adaptive execution splits.
     """
     marked = save_table(fingerprints(docs, shingle_words, doc_id, text), "fingerprints")
     distinct = save_table(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
-    named = distinct.join(groups.select(F.col("vertex").alias("fp"), "component"), "fp", "left").select(
+    named = distinct.join(groups.select(F.col("vertex").alias("fp"), "component").hint("merge"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    lookup = save_table(named.join(smallest, "component").select("fp", "component_id"), "fingerprint-groups")
-    return marked.join(lookup, "fp").select(
+    lookup = save_table(named.join(smallest.hint("merge"), "component").select("fp", "component_id"), "fingerprint-groups")
+    return marked.join(lookup.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

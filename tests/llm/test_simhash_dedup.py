@@ -53,6 +53,12 @@ def test_replicated_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash_dedup.near_duplicate_groups(documents(spark, [prose(k, 20) for k in range(4)])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_texts_longer_than_a_hash_block(monkeypatch):
     text = prose(3, 500)
     whole = simhash_dedup.fingerprint(text)
