@@ -36,6 +36,9 @@ small features) plus the heads read for the distinct signatures.
 Everything accepts optional ``scope`` columns, so several independent graphs
 (for example one per baseline length) propagate in the same jobs.
 
+The rounds work on numbers in the order of the vertex names, which take less room in
+every shuffle than the names and settle ties alike; names are put back at the end.
+
 Alerts: the old rule flags a browser seen with more than one org, the new rule
 one seen with more than one community.
 """
@@ -48,6 +51,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.operators.graph import pairs_within_groups
+from logsignal.operators.ranking import number_rows
 from logsignal.operators.threshold_search import ranked_lists, top_sums
 from logsignal.runtime import RoundKeeper, cut_lineage
 
@@ -132,6 +136,15 @@ def _best(votes: DataFrame, scope: Sequence[str]) -> DataFrame:
     return pick.select(*scope, "id", F.col("b.label").alias("new_label"))
 
 
+def _renamed(rows: DataFrame, names: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
+    """``rows`` with ``columns`` turned from the column ``old`` of ``names`` into ``new``; null where it is not found."""
+    for c in columns:
+        others = [o for o in rows.columns if o != c]
+        found = rows.join(names.select(F.col(old).alias(c), F.col(new).alias("_new")), c, "left")
+        rows = found.select(*others, F.col("_new").alias(c))
+    return rows
+
+
 def label_propagation(
     vertices: DataFrame,
     inc: DataFrame,
@@ -144,11 +157,15 @@ def label_propagation(
     ``vertices`` holds (scope..., id, entityType); ``inc`` the distinct
     (scope..., org, f) incidences. Features with more than ``hot_members``
     orgs take the signature path described in the module notes. Labels are
-    kept between rounds by :class:`~logsignal.runtime.RoundKeeper`; the last
-    round's table is the result.
+    kept between rounds by :class:`~logsignal.runtime.RoundKeeper`.
     """
     keys = [*scope, "id"]
-    labels = cut_lineage(vertices.select(*keys, "entityType", F.col("id").alias("label")))
+    vertices, inc = cut_lineage(vertices.select(*keys, "entityType")), cut_lineage(inc.select(*scope, "org", "f"))
+    names = vertices.select("id").unionByName(inc.select(F.explode(F.array("org", "f")).alias("id"))).distinct()
+    names = cut_lineage(number_rows(names, [F.col("id")], name="number"))
+    numbered = _renamed(vertices, names, ["id"], "id", "number")
+    labels = cut_lineage(numbered.select(*keys, "entityType", F.col("id").alias("label")))
+    inc = _renamed(inc, names, ["org", "f"], "id", "number")
     members = inc.groupBy(*scope, "f").agg(F.count(F.lit(1)).alias("_m"))
     inc = cut_lineage(
         inc.select(*scope, "org", "f")
@@ -217,8 +234,9 @@ def label_propagation(
                 *keys, "entityType", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
             )
         )
-    keeper.release(but_last=True)
-    return labels
+    named = cut_lineage(_renamed(labels, names, ["id", "label"], "number", "id").select(*keys, "entityType", "label"))
+    keeper.release()
+    return named
 
 
 def org_communities(labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

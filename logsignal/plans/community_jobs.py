@@ -18,6 +18,8 @@ from logsignal.sources import login_log as lg
 
 TOP_K = 50
 SWEEP_DURATIONS = tuple(range(1, 9))
+#: What the alert rules look at; distinct logins with every field take several times the room.
+ALERT_FIELDS = ("orgId", "Br")
 
 
 def baseline_logins(spark: SparkSession, tables_dir: str, duration: int = lg.DEFAULT_DURATION) -> DataFrame:
@@ -168,7 +170,7 @@ def tune_alert_efficacy(
     alerting browsers under ``report_path``.
     """
     comm = communities(spark, tables_dir, duration)
-    att = cm.attach_communities(test_logins(spark, tables_dir, duration), comm)
+    att = cm.attach_communities(test_logins(spark, tables_dir, duration).select(*ALERT_FIELDS), comm)
     compared = cm.compare_alerts(att)
     out = report_path or work_path(spark, "alert-efficacy")
     cm.top_communities(comm, TOP_K).write.mode("errorifexists").parquet(f"{out}/top_communities")
@@ -194,7 +196,7 @@ def alert_efficacy_sweep(
     scope = ("duration",)
     feats = cm.entity_features(tagged.where("in_baseline"), scope=scope)
     comm = cm.org_communities(propagate(feats, scope=scope), scope)
-    test = tagged.where(~F.col("in_baseline")).select("duration", *lg.FIELDS)
+    test = tagged.where(~F.col("in_baseline")).select("duration", *ALERT_FIELDS)
     att = cm.attach_communities(test, comm, scope)
     eff = cm.alert_efficacy(cm.compare_alerts(att, scope=scope), scope)
     every = spark.createDataFrame([(d,) for d in durations], "duration bigint")

@@ -101,9 +101,9 @@ class RoundKeeper:
             self._delete(self._paths.pop(0))
         return self._spark.read.schema(df.schema).parquet(path)
 
-    def release(self, but_last: bool = False) -> None:
-        """Delete the tables of all rounds, or of all but the last one kept."""
-        while len(self._paths) > int(but_last):
+    def release(self) -> None:
+        """Delete the tables of all rounds."""
+        while self._paths:
             self._delete(self._paths.pop(0))
 
     def _delete(self, path: str) -> None:

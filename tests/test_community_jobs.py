@@ -4,6 +4,7 @@ import pytest
 
 from logsignal.operators import communities as cm
 from logsignal.plans import community_jobs as cj
+from logsignal.runtime import RoundKeeper
 from logsignal.sources import login_log as lg
 from tests.conftest import assert_same, duck, spark_rows
 
@@ -41,6 +42,14 @@ def test_small_communities(spark):
     assert tuple(eff) == (3, 1, 3)
 
 
+def test_rounds_hold_numbers_instead_of_names(spark, monkeypatch):
+    kept, keep = [], RoundKeeper.keep
+    monkeypatch.setattr(RoundKeeper, "keep", lambda self, df, *folders: kept.append(dict(df.dtypes)) or keep(self, df, *folders))
+    labels = cj.propagate(_graph(spark, BASE)[0], 2)
+    assert [(r["id"], r["label"]) for r in kept] == [("bigint", "bigint")] * 2
+    assert ("Org:o2", "Org", "Org:o1") in spark_rows(labels)
+
+
 @pytest.mark.parametrize("hot", [1, 3])
 def test_hot_features_give_the_same_labels(spark, hot):
     # ip1 is shared by five orgs and o8 holds two features that are hot at threshold 3.
