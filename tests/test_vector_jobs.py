@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -92,6 +93,16 @@ def test_steps_reuse_their_arrays():
     assert part + again == pytest.approx(ae.gradient_share(net.flat(), net.widths, x, 8))
 
 
+@pytest.mark.parametrize("rows", [0, 1, 8])
+def test_threads_share_a_batch(rows):
+    net, buffers = ae.random_network(6, 1, (5, 4)), [ae.Buffers() for _ in range(3)]
+    x = np.random.default_rng(2).random((rows, 6))
+    with ThreadPoolExecutor(3) as pool:
+        share = ae.threaded_share(pool, net.flat(), net.widths, x, 8, buffers)
+    assert all("share" in own for own in buffers)
+    assert share == pytest.approx(ae.gradient_share(net.flat(), net.widths, x, 8))
+
+
 def test_large_batches_are_scored_in_parts(spark, monkeypatch):
     x = np.random.default_rng(5).random((7, 3))
     net, seen, whole = ae.random_network(3, 1, (4, 2)), [], ae.forward
