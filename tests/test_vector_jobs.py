@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,33 @@ def test_training_equals_plain_numpy(spark, monkeypatch, workers, leg_rows):
     assert got.net.flat() == pytest.approx(flat)
 
 
+def test_next_epoch_is_put_in_order_during_training(spark, monkeypatch):
+    monkeypatch.setattr(ae, "LEG_ROWS", 8)
+    kept, second, ready = [], Event(), []
+
+    def keep(self, df, *folders, plain=ae.RoundKeeper.keep):
+        kept.append(df)
+        if len(kept) == 2:
+            second.set()
+        return plain(self, df, *folders)
+
+    def trainer(*args, plain=ae._trainer):
+        ready.append(second.wait(30))
+        return plain(*args)
+
+    monkeypatch.setattr(ae.RoundKeeper, "keep", keep)
+    monkeypatch.setattr(ae, "_trainer", trainer)
+    df = spark.createDataFrame([(str(i), [i / 16, 0.5]) for i in range(16)], "vec_key string, features array<double>")
+    ae.fit_autoencoder(df, seed=1, epochs=2, batch=8, hidden=(4, 2))
+    assert len(kept) == 2 and ready == [True] * 4
+
+
+def test_vectors_of_unequal_length_are_refused(spark):
+    df = spark.createDataFrame([("a", [0.1, 0.2]), ("b", [0.3])], "vec_key string, features array<double>")
+    with pytest.raises(ValueError, match="unequal lengths"):
+        ae.fit_autoencoder(df, seed=1, epochs=1, hidden=(4, 2))
+
+
 def test_small_tables_train_in_one_batch(spark):
     x = np.random.default_rng(4).random((5, 3))
     df = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(x)], "vec_key string, features array<double>")
