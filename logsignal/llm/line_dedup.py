@@ -33,6 +33,8 @@ from logsignal.operators.components import connected_components
 from logsignal.runtime import save_table
 
 MAX_EDITS = 2
+#: White space around a line that does not belong to it.
+BLANKS = " \t\r"
 #: Letters whose counts rule out most candidates before their texts are compared.
 LETTERS = "etaonirshdlucmpg"
 #: Parts of a candidate line that are looked for in the other before their edit distance is computed.
@@ -52,45 +54,51 @@ def occurrences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     A document without such a line has one row with nulls.
     """
-    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x, i: F.struct(i.alias("pos"), F.trim(x, F.lit(" \t\r")).alias("line")))
+    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x, i: F.struct(i.alias("pos"), F.trim(x, F.lit(BLANKS)).alias("line")))
     return docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(F.filter(lines, lambda x: x["line"] != "")))
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
+def _segment(length: Column, number: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and length of a segment; the last ones take what does not divide evenly."""
     base, longer = F.floor(length / (edits + 1)).cast("int"), (length % (edits + 1)).cast("int")
-    first_longer = F.lit(edits + 1) - longer
-    before = F.greatest(F.lit(0), F.lit(number) - first_longer)
-    return F.lit(1) + F.lit(number) * base + before, base + F.when(F.lit(number) >= first_longer, 1).otherwise(0)
+    extra = number - (F.lit(edits + 1) - longer)  # longer segments before this one; negative if it is not longer itself
+    return F.lit(1) + number * base + F.greatest(F.lit(0), extra), base + (extra >= 0).cast("int")
 
 
-def _key(length: Column, number: int, part: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), part)
+def segment_places(edits: int) -> list[tuple[int, int, int]]:
+    """(0, segment, 0) for every segment of a line."""
+    return [(0, i, 0) for i in range(edits + 1)]
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(length, i, edits)
-        keys.append(_key(length, i, F.substring(line, start, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that can be a segment of a line of equal or up to ``edits`` smaller length.
+def probe_places(edits: int) -> list[tuple[int, int, int]]:
+    """(shorter, segment, shift): where a line can hold a segment of one of equal or up to ``edits`` smaller length.
 
     Segment ``i`` may have moved by at most ``i`` places, as there are at most
     ``i`` edits before it if no earlier segment is unchanged; likewise for the
     edits after it, counted from the end.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(other, i, edits)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(_key(other, i, F.substring(line, start + shift, size)))
-    return F.array(*keys)
+    return [
+        (shorter, i, shift)
+        for shorter in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
+    ]
+
+
+def keyed(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """(key, id, n): a row for each of ``places`` in every line.
+
+    The places become rows before their keys are computed: one expression for each key in
+    a single row would make a method too long for the JVM to compile, which takes several times as long.
+    In lines of one byte a character, parts are cut out as bytes, which spares counting characters up to them.
+    """
+    place = F.explode(F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in zip(("shorter", "segment", "shift"), p)]) for p in places]))
+    narrow = F.when(F.octet_length("line") == F.char_length("line"), F.col("line").cast("binary"))
+    each = lines.select("id", "line", F.char_length("line").alias("n"), narrow.alias("bytes")).select("*", place.alias("at"))
+    length = F.col("n") - F.col("at.shorter")
+    start, size = _segment(length, F.col("at.segment"), edits)
+    of = lambda text: F.xxhash64(length, F.col("at.segment"), F.substring(F.col(text), start + F.col("at.shift"), size))
+    return each.select(F.when(F.col("bytes").isNotNull(), of("bytes")).otherwise(of("line")).alias("key"), "id", "n")
 
 
 def shares_pieces(a: Column, b: Column, edits: int) -> Column:
@@ -175,9 +183,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 def entries(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
     """(key, a, n_a) of the segments of all lines and (key, b, n_b) of the substrings they look up."""
-    sized = lines.select("id", "line", F.char_length("line").alias("n"))
-    index = sized.select(F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("key"), F.col("id").alias("a"), F.col("n").alias("n_a"))
-    probe = sized.select(F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    index = keyed(lines, segment_places(edits), edits).withColumnsRenamed({"id": "a", "n": "n_a"})
+    probe = keyed(lines, probe_places(edits), edits).withColumnsRenamed({"id": "b", "n": "n_b"})
     return index, probe
 
 
@@ -250,8 +257,8 @@ def line_groups(lines: DataFrame, edits: int = MAX_EDITS, crowd: int = CROWD) ->
     index, probe = entries(lines, edits)
     crowded = save_table(index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key"), "crowded")
     links = save_table(near_pairs(candidates(index.join(crowded, "key", "left_anti"), probe), lines, edits), "line-links")
-    at_key = lambda side, name: side.join(crowded, "key", "left_semi").select("key", F.col(name).alias("id"))
-    members = save_table(at_key(index, "a").unionByName(at_key(probe, "b")).distinct(), "crowd-members")
+    # A line also looks up its own segments, so those who look up a key are all who have it.
+    members = save_table(probe.join(crowded, "key", "left_semi").select("key", F.col("b").alias("id")).distinct(), "crowd-members")
     members = members.join(described(lines, members.select("id")).select("id", "seen", "counts"), "id")
     return connected_components(crowded_links(members, lines, links, edits), "a", "b").select(F.col("vertex").alias("id"), "component")
 
@@ -275,7 +282,8 @@ def repeated_lines(
     """
     found = occurrences(docs, doc_id, text)
     marked = save_table(found.select("doc_id", "pos", F.when(F.col("line").isNotNull(), F.xxhash64("line")).alias("id")), "lines")
-    counted = found.where(F.char_length("line") >= least_chars).groupBy("line").agg(F.count(F.lit(1)).alias("seen"))
+    each = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line")).select(F.trim("line", F.lit(BLANKS)).alias("line"))
+    counted = each.where((F.char_length("line") >= least_chars) & (F.col("line") != "")).groupBy("line").agg(F.count(F.lit(1)).alias("seen"))
     distinct = save_table(counted.select(F.xxhash64("line").alias("id"), "line", "seen"), "distinct-lines")
     groups = line_groups(distinct, edits)
     grouped = save_table(

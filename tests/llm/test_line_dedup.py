@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 from helpers import SCHEMA, components, documents, prose, with_odd_rows
@@ -44,6 +45,20 @@ def test_join_misses_no_pair(spark):
     assert len(got) == len(want)
 
 
+def test_keys_come_from_methods_that_the_jvm_compiles(spark, capsys):
+    lines = spark.range(3).select("id", F.concat(F.lit("é and so on "), "id").alias("line"))
+    for side in line_dedup.entries(lines, 2):
+        side.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len(sizes) == 2 and max(sizes) < 8000  # bytes; longer methods are interpreted
+
+
+def test_keys_do_not_depend_on_bytes_per_character(spark):
+    lines = spark.createDataFrame([(1, "abcdefghi"), (2, "abcdefghé")], "id long, line string")
+    keys = {i: {r["key"] for r in line_dedup.keyed(lines.where(F.col("id") == i), line_dedup.segment_places(2), 2).collect()} for i in (1, 2)}
+    assert len(keys[1] & keys[2]) == 2
+
+
 @pytest.mark.parametrize("crowd", [1, 8, 64])
 def test_groups_match_brute_force(spark, crowd):
     r = random.Random(3)
