@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +133,36 @@ def test_threads_share_a_batch(rows):
     assert share == pytest.approx(ae.gradient_share(net.flat(), net.widths, x, 8))
 
 
+@pytest.mark.parametrize("batch, steps", [(1, 1), (3, 7), (9, 5)])
+def test_processes_take_steps_together(monkeypatch, batch, steps):
+    monkeypatch.setattr(ae, "ROWS_AHEAD", 1)
+    net, batches = ae.random_network(6, 1, (5, 4)), np.random.default_rng(2).random((steps, batch, 6))
+    start = net.flat(), np.zeros(net.flat().size)
+    flat, ms = start
+    for x in batches:
+        loss, *gradient = ae.gradient_share(flat, net.widths, x, batch)
+        flat, ms = ae.rmsprop_step(flat, ms, np.array(gradient), 0.01)
+    got = ae.train_together(*start, net.widths, iter(batches), batch, steps, 0.01)
+    assert got[0] == pytest.approx(flat) and got[1] == pytest.approx(ms) and got[2] == pytest.approx(loss)
+
+
+def test_a_lost_process_ends_training(monkeypatch):
+    monkeypatch.setattr(ae, "gradient_share", lambda *_: os._exit(3))
+    net = ae.random_network(2, 1, (3, 2))
+    with pytest.raises(RuntimeError, match="ended early"):
+        ae.train_together(net.flat(), net.flat(), net.widths, iter(np.zeros((9, 4, 2))), 4, 9, 0.01)
+
+
+def test_rows_before_their_turn_wait():
+    x = np.arange(12.0).reshape(6, 2)
+
+    def table(steps, rows):
+        return pa.RecordBatch.from_pydict({"step": np.array(steps), "features": [x[i].tobytes() for i in rows]})
+
+    got = ae.whole_batches(iter([table([1, 0], [2, 0]), table([2, 2, 0], [4, 5, 1]), table([1], [3])]), 2, 2)
+    assert np.array_equal(list(got), x.reshape(3, 2, 2))
+
+
 def test_large_batches_are_scored_in_parts(spark, monkeypatch):
     x = np.random.default_rng(5).random((7, 3))
     net, seen, whole = ae.random_network(3, 1, (4, 2)), [], ae.forward
